@@ -146,6 +146,8 @@ def load_sales(
     batch_seq: str = "batch_id",
     source: str = "sale_extracts",
     buckets=DEFAULT_ID_BUCKETS,
+    create_parcels: bool = True,
+    key_cols=("parcel_id", "tax_map_id"),
 ) -> SalesLoad:
     """Load captured sales rows onto the stored dimension and fact.
 
@@ -154,10 +156,17 @@ def load_sales(
     (rows with a stable ``row_uid``), ``dim_parcel`` and ``fact_sales``
     (the rows this load adds), ``sales_amount_errors`` (by batch, replacing
     each batch's partition) and ``rejects``.  The returned dimension and fact
-    are the stored rows plus the added ones.
+    are the stored rows plus the added ones.  With ``create_parcels`` off,
+    sales resolve only to stored parcels (used for owner history).
     """
-    staged = write(stage_sales(rows, batch_seq).withColumn("row_uid", F.monotonically_increasing_id()), f"{out_dir}/staged_sales")
-    added_parcels = write(new_parcels(staged, stored_parcels, load_ts, buckets), f"{out_dir}/dim_parcel")
+    staged = write(
+        stage_sales(rows, batch_seq, key_cols).withColumn("row_uid", F.monotonically_increasing_id()),
+        f"{out_dir}/staged_sales",
+    )
+    fresh = new_parcels(staged, stored_parcels, load_ts, buckets)
+    if not create_parcels:
+        fresh = fresh.limit(0)
+    added_parcels = write(fresh, f"{out_dir}/dim_parcel")
     dim = stored_parcels.select(*DIM_COLUMNS).unionByName(added_parcels)
 
     added = write(absent_sales(sale_winners(staged, dim), stored_sales), f"{out_dir}/new_sales")

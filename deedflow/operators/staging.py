@@ -34,7 +34,7 @@ OUTCOMES = (
 )
 
 
-def stage_sales(rows: DataFrame, batch_seq: str = "batch_id") -> DataFrame:
+def stage_sales(rows: DataFrame, batch_seq: str = "batch_id", key_cols=("parcel_id", "tax_map_id")) -> DataFrame:
     """Add the derived columns to rows holding the seven extract fields.
 
     ``batch_seq`` names the column whose ascending order is the load order of
