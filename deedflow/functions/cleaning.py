@@ -152,3 +152,20 @@ def owner_key(c) -> Column:
     it is the one cleaning rule evaluated in Python (Arrow-batched).
     """
     return _owner_key_udf(_col(c))
+
+
+def _fold_text(name):
+    if name is None or name.isascii():
+        return name
+    decomposed = unicodedata.normalize("NFKD", name)
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+
+@F.pandas_udf(T.StringType())
+def _fold_udf(names: pd.Series) -> pd.Series:
+    return names.map(_fold_text, na_action="ignore")
+
+
+def fold_accents(c) -> Column:
+    """Text with accents removed (compatibility decomposition, marks dropped)."""
+    return _fold_udf(_col(c))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and checkpoints there, so work survives the
-    loss of an executor.  The setting is read from the session; it is an error
-    when it is absent.
+    loss of an executor.  The setting is read from the session.  Only a
+    local-mode session (one machine) without the setting gets a scratch
+    folder of its own; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
+        configured = spark.sparkContext.getCheckpointDir()
     return configured.rstrip("/")
 
 
