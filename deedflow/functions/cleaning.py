@@ -23,7 +23,7 @@ _ISO = r"^\d{4}-\d{2}-\d{2}$"
 # Money text: optional sign, optional dollar sign, digits plain or grouped in
 # threes by commas, optional one or two decimals.
 _MONEY = r"^[+-]?\$?(\d+|\d{1,3}(,\d{3})+)(\.\d{1,2})?$"
-_MONEY_LIMIT = 10**17
+MONEY_LIMIT = 10**17
 
 
 def _col(c) -> Column:
@@ -90,7 +90,8 @@ def display_date(date_col) -> Column:
     return F.date_format(_col(date_col), "MM/dd/yyyy")
 
 
-def _money_value(c) -> Column:
+def money_value(c) -> Column:
+    """Money text as decimal(38,2), else null; no status rules applied."""
     t = ws_trim(c)
     number = F.regexp_replace(t, r"[$,+]", "").try_cast("decimal(38,2)")
     return F.when(t.rlike(_MONEY), number)
@@ -99,11 +100,11 @@ def _money_value(c) -> Column:
 def amount_status(c) -> Column:
     """quarantine / missing / one_to_null / ok / bad for raw amount text."""
     c = _col(c)
-    value = _money_value(c)
+    value = money_value(c)
     return (
         F.when(c.contains("..."), F.lit("quarantine"))
         .when(is_blank(c), F.lit("missing"))
-        .when(value.isNull() | (F.abs(value) >= F.lit(_MONEY_LIMIT)), F.lit("bad"))
+        .when(value.isNull() | (F.abs(value) >= F.lit(MONEY_LIMIT)), F.lit("bad"))
         .when(value == F.lit(1), F.lit("one_to_null"))
         .otherwise(F.lit("ok"))
     )
@@ -111,11 +112,11 @@ def amount_status(c) -> Column:
 
 def amount_value(c) -> Column:
     """Money value of amount text whose status is 'ok', else null."""
-    value = _money_value(c)
+    value = money_value(c)
     ok = (
         ~_col(c).contains("...")
         & value.isNotNull()
-        & (F.abs(value) < F.lit(_MONEY_LIMIT))
+        & (F.abs(value) < F.lit(MONEY_LIMIT))
         & (value != F.lit(1))
     )
     return F.when(ok, value.cast("decimal(19,2)"))

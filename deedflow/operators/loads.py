@@ -13,7 +13,8 @@ Rules (shared by extract, CSV, result-page, backfill and history loads):
   is keyed on its whole row, nulls equal.  A key already stored adds nothing;
   otherwise the row smallest by (``batch_seq``, amount, owner), nulls last,
   wins, so an earlier batch always beats a later one.
-* Truncated amounts ('...') go to the quarantine, unchanged, with their batch.
+* Truncated amounts ('...') go to the quarantine, unchanged, with their batch;
+  loading a batch again replaces that batch's quarantine rows.
 * Every row that is not loaded is written to ``rejects`` with its reason.
 
 Winners are chosen with partial ``min(struct)`` aggregates, so hot parcels
@@ -127,6 +128,38 @@ class SalesLoad:
     rejects: DataFrame
 
 
+BATCH_BUCKETS = 64
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", buckets: int = BATCH_BUCKETS) -> DataFrame:
+    """Write ``rows`` so that each of their batches replaces its earlier rows at ``path``.
+
+    Rows live in hash buckets of the batch key (not one folder per batch, which
+    would mean millions of tiny folders).  Only the buckets holding a written
+    batch are rewritten: their other batches are kept, the written batches'
+    old rows dropped.  The merged buckets are staged first, so the table is
+    never read and overwritten by the same job.
+    """
+    spark = rows.sparkSession
+    tagged = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if _exists(spark, path):
+        old = spark.read.schema(tagged.schema).parquet(path)
+        touched = tagged.select("_bucket").distinct()
+        kept = old.join(touched, "_bucket", "left_semi").join(tagged.select(key).distinct(), key, "left_anti")
+        merged = kept.unionByName(tagged)
+        staging = f"{path}_staging"
+        merged.write.mode("overwrite").parquet(staging)
+        tagged = spark.read.schema(tagged.schema).parquet(staging)
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
+    return spark.read.schema(tagged.schema).parquet(path).drop("_bucket")
+
+
 def write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet (replacing the partitions it holds) and read it back."""
     writer = df.write.mode("overwrite")
@@ -154,8 +187,8 @@ def load_sales(
     ``rows`` carries ``batch_id``, the seven extract fields and the
     ``batch_seq`` column.  Written under ``out_dir``: ``staged_sales``
     (rows with a stable ``row_uid``), ``dim_parcel`` and ``fact_sales``
-    (the rows this load adds), ``sales_amount_errors`` (by batch, replacing
-    each batch's partition) and ``rejects``.  The returned dimension and fact
+    (the rows this load adds), ``sales_amount_errors`` (each batch replacing
+    its earlier rows) and ``rejects``.  The returned dimension and fact
     are the stored rows plus the added ones.  With ``create_parcels`` off,
     sales resolve only to stored parcels (used for owner history).
     """
@@ -181,7 +214,7 @@ def load_sales(
         .otherwise(F.lit("duplicate")),
     ).drop("_loaded")
 
-    quarantine = write(quarantine_rows(staged), f"{out_dir}/sales_amount_errors", partition_by="batch_id")
+    quarantine = replace_batches(quarantine_rows(staged), f"{out_dir}/sales_amount_errors")
     rejects = outcomes.where(F.col("outcome") != "loaded").select(
         "batch_id", F.lit(source).alias("source"), "parcel_id", F.col("outcome").alias("reason"), raw_json().alias("raw")
     )

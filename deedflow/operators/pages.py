@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..functions.html_text import parse_page
 from ..schemas import EXTRACT_FIELDS, RESIDENTIAL_ATTRIBUTES, RESIDENTIAL_COUNTS
+from ..session import spread
 
 PARTS_SCHEMA = (
     "page_id bigint, parcel_id string, rec string, table_no int, row_no int, cell_no int, "
@@ -93,7 +94,7 @@ def parse_pages(pages: DataFrame, block_ids: Sequence[str] = (SITE_BLOCK,),
                 class_tokens: Sequence[str] = (RESULTS_COUNT_CLASS,)) -> DataFrame:
     """Cells, tables, blocks and class counts of every page (one Python pass)."""
     block_ids, class_tokens = tuple(block_ids), tuple(class_tokens)
-    return pages.select("page_id", "parcel_id", "html").mapInArrow(
+    return spread(pages.select("page_id", "parcel_id", "html")).mapInArrow(
         lambda it: _parse_batches(it, block_ids, class_tokens), PARTS_SCHEMA
     )
 

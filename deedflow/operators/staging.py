@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..schemas import EXTRACT_FIELDS
+from ..session import spread
 
 OUTCOMES = (
     "missing_key",
@@ -41,31 +42,52 @@ def stage_sales(rows: DataFrame, batch_seq: str = "batch_id", key_cols=("parcel_
     batches (``batch_id`` for extracts, page id for result pages, slice
     number for a backfill); it is copied to ``batch_seq``.
     """
-    key_missing = C.is_blank("parcel_id") | C.is_blank("tax_map_id")
-    date_status = C.sale_date_status("sales_date")
-    amount_status = C.amount_status("sales_amount")
+    key_missing = F.lit(False)
+    for k in key_cols:
+        key_missing = key_missing | C.is_blank(k)
+    if batch_seq != "batch_seq":
+        rows = rows.withColumn("batch_seq", F.col(batch_seq))
+    # Parse each field once; the statuses below only read the parsed columns.
+    parsed = spread(rows).select(
+        "*",
+        C.sale_date("sales_date").alias("sale_date"),
+        C.is_blank("sales_date").alias("_date_blank"),
+        C.money_value("sales_amount").alias("_money"),
+        C.is_blank("sales_amount").alias("_amount_blank"),
+        key_missing.alias("_key_missing"),
+    )
+    date_status = (
+        F.when(F.col("_date_blank"), F.lit("missing")).when(F.col("sale_date").isNotNull(), F.lit("ok")).otherwise(F.lit("bad"))
+    )
+    money = F.col("_money")
+    amount_status = (
+        F.when(F.col("sales_amount").contains("..."), F.lit("quarantine"))
+        .when(F.col("_amount_blank"), F.lit("missing"))
+        .when(money.isNull() | (F.abs(money) >= F.lit(C.MONEY_LIMIT)), F.lit("bad"))
+        .when(money == F.lit(1), F.lit("one_to_null"))
+        .otherwise(F.lit("ok"))
+    )
+    statused = parsed.withColumns({"date_status": date_status, "amount_status": amount_status})
     pre = (
-        F.when(key_missing, F.lit("missing_key"))
-        .when(date_status == "bad", F.lit("bad_date"))
-        .when(amount_status == "quarantine", F.lit("quarantined"))
-        .when(amount_status == "missing", F.lit("missing_amount"))
-        .when(amount_status == "bad", F.lit("bad_amount"))
+        F.when(F.col("_key_missing"), F.lit("missing_key"))
+        .when(F.col("date_status") == "bad", F.lit("bad_date"))
+        .when(F.col("amount_status") == "quarantine", F.lit("quarantined"))
+        .when(F.col("amount_status") == "missing", F.lit("missing_amount"))
+        .when(F.col("amount_status") == "bad", F.lit("bad_amount"))
         .when(F.char_length("parcel_id") > C.PARCEL_KEY_LENGTH, F.lit("no_parcel"))
         .otherwise(F.lit("candidate"))
     )
-    if batch_seq != "batch_seq":
-        rows = rows.withColumn("batch_seq", F.col(batch_seq))
-    return rows.select(
-        "*",
+    return statused.select(
+        *rows.columns,
         C.parcel_key("parcel_id").alias("pkey"),
         C.tax_map_cut("tax_map_id").alias("tax_map_14"),
         C.land_use_type("land_use_description").alias("land_use_type"),
         C.land_use_subtype("land_use_description").alias("land_use_subtype"),
-        C.sale_date("sales_date").alias("sale_date"),
-        date_status.alias("date_status"),
-        C.amount_value("sales_amount").alias("amount"),
-        amount_status.alias("amount_status"),
-        (~key_missing & (date_status != "bad")).alias("staged"),
+        "sale_date",
+        "date_status",
+        F.when(F.col("amount_status") == "ok", money.cast("decimal(19,2)")).alias("amount"),
+        "amount_status",
+        (~F.col("_key_missing") & (F.col("date_status") != "bad")).alias("staged"),
         pre.alias("pre_outcome"),
     )
 

@@ -193,7 +193,7 @@ def amount_errors_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated-amount rows copied unchanged to the quarantine, replacing each batch."""
     rows = Tables(spark, data_dir).sale_extracts
     path = f"{run_dir(spark, 'quarantine')}/sales_amount_errors"
-    return LD.write(LD.quarantine_rows(rows), path, partition_by="batch_id").select(*LD.QUARANTINE_COLUMNS)
+    return LD.replace_batches(LD.quarantine_rows(rows), path).select(*LD.QUARANTINE_COLUMNS)
 
 
 def parcel_clean_sales(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,3 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/deedflow-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df):
+    """Give a CPU-heavy step at least one task per core.
+
+    A small input (one Parquet row group) scans as a single task; it is then
+    spread round-robin over the session's parallelism.  Inputs that already
+    have that many partitions, as any large table does, are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
