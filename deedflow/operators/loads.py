@@ -156,7 +156,9 @@ def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", buckets:
         staging = f"{path}_staging"
         merged.write.mode("overwrite").parquet(staging)
         tagged = spark.read.schema(tagged.schema).parquet(staging)
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
+    # One task per bucket, so each bucket folder gets one file per write.
+    (tagged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(path))
     return spark.read.schema(tagged.schema).parquet(path).drop("_bucket")
 
 
