@@ -127,16 +127,15 @@ def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def residential_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill rate and distinct values of every stored building attribute."""
     res = Tables(spark, data_dir).stored_residential
-    total = res.agg(F.count(F.lit(1)).alias("rows"))
+    total = res.count()
     cells = res.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in RESIDENTIAL_COLUMNS
     ])).alias("e")).select("e.attribute", "e.value").where(F.col("value").isNotNull())
     per_value = cells.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("n"))
     per_attr = per_value.groupBy("attribute").agg(F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"))
     names = res.sparkSession.createDataFrame([(c,) for c in RESIDENTIAL_COLUMNS], "attribute string")
-    # ``total`` is one row: broadcast it beside the 28 attribute names.
-    return names.join(per_attr, "attribute", "left").join(F.broadcast(total), how="left", on=F.lit(True)).select(
-        "attribute", F.col("rows").cast("bigint"),
+    return names.join(per_attr, "attribute", "left").select(
+        "attribute", F.lit(total).cast("bigint").alias("rows"),
         F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
     )

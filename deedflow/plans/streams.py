@@ -53,7 +53,7 @@ def streaming_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales loaded continuously as extract rows stream in, keyed by parcel id."""
     t = Tables(spark, data_dir)
     out = run_dir(spark, "stream-sales")
-    keys = J.stored_sale_keys(t.stored_sales, t.stored_parcels)
+    keys = J.write_keys(J.stored_sale_keys(t.stored_sales, t.stored_parcels), f"{out}/stored_keys")
     J.run_batches(_stream(spark, data_dir, "sale_extracts"), J.sales_handler(out, keys), f"{out}/_checkpoint")
     return J.loaded_sales(spark, out, t.stored_sales, t.stored_parcels).select(
         "parcel_id", "sales_date", F.col("sales_amount").cast("decimal(19,2)"), "owner_name"

@@ -274,6 +274,12 @@ def stored_sale_keys(stored_sales: DataFrame, stored_parcels: DataFrame) -> Data
     ).distinct()
 
 
+def write_keys(keys: DataFrame, path: str) -> DataFrame:
+    """Materialise the static stored keys once, so micro-batches do not recompute them."""
+    keys.write.mode("overwrite").parquet(path)
+    return keys.sparkSession.read.schema(keys.schema).parquet(path)
+
+
 def loaded_sales(spark: SparkSession, out_dir: str, stored_sales: DataFrame, stored_parcels: DataFrame) -> DataFrame:
     """Stored sales by parcel id plus the current winners."""
     stored = stored_sales.join(stored_parcels.select("id", "parcel_id"), "id", "left").select(
