@@ -28,15 +28,14 @@ def link_components(links: DataFrame, out_dir: str, max_rounds: int = 100) -> Da
         via_min = links.join(labels, "node").groupBy("via").agg(F.min("label").alias("vl"))
         reached = links.join(via_min, "via").groupBy("node").agg(F.min("vl").alias("nl"))
         stepped = labels.join(reached, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
-        hop = stepped.alias("b").select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
+        hop = stepped.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
         jumped = stepped.join(hop, stepped["label"] == hop["_l"], "left").select(
-            "node", F.least("label", F.coalesce("_ll", "label")).alias("label")
+            "node", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old"
         )
-        new = write(jumped, f"{out_dir}/labels_{i}")
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        new = write(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"), f"{out_dir}/labels_{i}")
+        labels = new.drop("_changed")
+        if new.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
