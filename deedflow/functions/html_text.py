@@ -8,7 +8,10 @@ with the standard library's ``html.parser`` and reports four kinds of record:
 * ``table`` one per ``table`` element: its parent table, enclosing form, id
   and number of ``tr`` rows;
 * ``block`` the visible text of the first element carrying a requested id;
-* ``class`` how many elements carry a requested class token.
+* ``class`` how many elements carry a requested class token;
+* ``element`` the visible text of each element other than a table cell that
+  carries a requested text class, numbered in the same document order as
+  cells (cells carrying the class are already ``cell`` records).
 
 Visible text: character references decoded, ``script`` and ``style`` skipped,
 ``br`` and the end of a nested table row as line breaks, nested table cells
@@ -69,8 +72,11 @@ class _Table:
 class PageParser(HTMLParser):
     """Collects cell, table, block and class records of one page."""
 
-    def __init__(self, block_ids=(), class_tokens=()):
+    def __init__(self, block_ids=(), class_tokens=(), text_classes=()):
         super().__init__(convert_charrefs=True)
+        self.text_classes = set(text_classes)
+        self.captures: list[list] = []  # [token, tag, depth, parts, seq] of open elements
+        self.elements_out: list[tuple] = []
         self.block_ids = set(block_ids)
         self.class_tokens = set(class_tokens)
         self.class_counts = {t: 0 for t in class_tokens}
@@ -92,6 +98,7 @@ class PageParser(HTMLParser):
         out = [t.cell.parts for t in stack if t.cell is not None]
         if self.block is not None:
             out.append(self.block[3])
+        out.extend(c[3] for c in self.captures)
         return out
 
     def _append(self, text: str, below: int | None = None):
@@ -142,10 +149,19 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attr = dict(attrs)
         klass = attr.get("class")
-        if klass and self.class_tokens:
-            for token in klass.split():
-                if token in self.class_counts:
-                    self.class_counts[token] += 1
+        tokens = klass.split() if klass else []
+        for token in tokens:
+            if token in self.class_counts:
+                self.class_counts[token] += 1
+        for cap in self.captures:
+            if cap[1] == tag and tag not in VOID_TAGS:
+                cap[2] += 1
+        if tag not in ("td", "th") and tag not in VOID_TAGS and self.text_classes:
+            for token in tokens:
+                if token in self.text_classes:
+                    self.cell_count += 1
+                    self.captures.append([token, tag, 1, [], self.cell_count])
+                    break
         if self.block is not None and tag == self.block[1] and tag not in VOID_TAGS:
             self.block[2] += 1
         elif self.block is None and attr.get("id") in self.block_ids and attr.get("id") not in self.blocks_seen:
@@ -183,6 +199,12 @@ class PageParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        for cap in list(self.captures):
+            if cap[1] == tag:
+                cap[2] -= 1
+                if cap[2] == 0:
+                    self.captures.remove(cap)
+                    self.elements_out.append((cap[0], visible_text(cap[3]), cap[4]))
         if tag in SKIP_TAGS:
             self.skip = max(0, self.skip - 1)
         elif tag == "form":
@@ -213,15 +235,19 @@ class PageParser(HTMLParser):
             self._close_table()
         if self.block is not None:
             self._close_block()
+        for cap in self.captures:
+            self.elements_out.append((cap[0], visible_text(cap[3]), cap[4]))
+        self.captures = []
 
 
-def parse_page(html: str | None, block_ids=(), class_tokens=()):
-    """Parse one page; returns (cells, tables, blocks, class_counts)."""
-    parser = PageParser(block_ids, class_tokens)
+def parse_page(html: str | None, block_ids=(), class_tokens=(), text_classes=(), with_elements=False):
+    """Parse one page; returns (cells, tables, blocks, class_counts[, elements])."""
+    parser = PageParser(block_ids, class_tokens, text_classes)
     if html:
         try:
             parser.feed(html)
         except Exception:
             pass
         parser.finish()
-    return parser.cells_out, parser.tables_out, parser.blocks_out, parser.class_counts
+    out = (parser.cells_out, parser.tables_out, parser.blocks_out, parser.class_counts)
+    return (*out, parser.elements_out) if with_elements else out

@@ -59,7 +59,7 @@ SITE_COLONLESS = ["School District", "Homestead %", "Homestead Approved Year"]
 SITE_STORED = ["site_location", "legal_description", "municipality", "school_district", "property_type"]
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens, text_classes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cols = {f: [] for f in _PART_FIELDS}
 
@@ -71,7 +71,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens) -
         parcels = batch.column("parcel_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         for page_id, parcel_id, html in zip(page_ids, parcels, htmls):
-            cells, tables, blocks, counts = parse_page(html, block_ids, class_tokens)
+            cells, tables, blocks, counts, elements = parse_page(html, block_ids, class_tokens, text_classes, with_elements=True)
             base = {"page_id": page_id, "parcel_id": parcel_id}
             for table_no, row_no, cell_no, table_id, row_class, cell_class, text, seq in cells:
                 add(**base, rec="cell", table_no=table_no, row_no=row_no, cell_no=cell_no,
@@ -83,6 +83,8 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens) -
                 add(**base, rec="block", table_id=block_id, text=text)
             for token, count in counts.items():
                 add(**base, rec="class", cell_class=token, n=count)
+            for token, text, seq in elements:
+                add(**base, rec="element", cell_class=token, text=text, n=seq)
         yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 
@@ -91,11 +93,12 @@ _ARROW_SCHEMA = pa.schema([(f.split()[0], _ARROW_TYPES[f.split()[1]]) for f in P
 
 
 def parse_pages(pages: DataFrame, block_ids: Sequence[str] = (SITE_BLOCK,),
-                class_tokens: Sequence[str] = (RESULTS_COUNT_CLASS,)) -> DataFrame:
-    """Cells, tables, blocks and class counts of every page (one Python pass)."""
-    block_ids, class_tokens = tuple(block_ids), tuple(class_tokens)
+                class_tokens: Sequence[str] = (RESULTS_COUNT_CLASS,),
+                text_classes: Sequence[str] = (HEADING_CLASS, DATA_CLASS)) -> DataFrame:
+    """Cells, tables, blocks, class counts and classed elements of every page (one Python pass)."""
+    block_ids, class_tokens, text_classes = tuple(block_ids), tuple(class_tokens), tuple(text_classes)
     return spread(pages.select("page_id", "parcel_id", "html")).mapInArrow(
-        lambda it: _parse_batches(it, block_ids, class_tokens), PARTS_SCHEMA
+        lambda it: _parse_batches(it, block_ids, class_tokens, text_classes), PARTS_SCHEMA
     )
 
 
@@ -168,21 +171,35 @@ def result_count_audit(pages: DataFrame, parts: DataFrame) -> DataFrame:
 
 # --- residential pages ---------------------------------------------------------------
 
+def has_class(token: str) -> F.Column:
+    """Rows of ``parse_pages`` for elements (cells or others) carrying class ``token``."""
+    cell = (F.col("rec") == "cell") & F.array_contains(F.split(F.coalesce(F.col("cell_class"), F.lit("")), r"\s+"), token)
+    other = (F.col("rec") == "element") & (F.col("cell_class") == token)
+    return cell | other
+
+
+def classed_texts(parts: DataFrame) -> DataFrame:
+    """Heading and data elements with their kind and document-order position."""
+    kind = F.when(has_class(HEADING_CLASS), F.lit(HEADING_CLASS)).when(has_class(DATA_CLASS), F.lit(DATA_CLASS))
+    return parts.where(has_class(HEADING_CLASS) | has_class(DATA_CLASS)).select(
+        "page_id", "parcel_id", "text", "n", kind.alias("kind")
+    )
+
+
 def label_value_pairs(parts: DataFrame) -> DataFrame:
-    """n-th side heading paired with the n-th data cell; the last repeat of a label wins."""
-    cells = parts.where((F.col("rec") == "cell") & F.col("cell_class").isin(HEADING_CLASS, DATA_CLASS))
-    ordered = cells.withColumn(
-        "k", F.row_number().over(Window.partitionBy("page_id", "cell_class").orderBy("n"))
+    """n-th side heading paired with the n-th data element; the last repeat of a label wins."""
+    ordered = classed_texts(parts).withColumn(
+        "k", F.row_number().over(Window.partitionBy("page_id", "kind").orderBy("n"))
     )
-    heads = ordered.where(F.col("cell_class") == HEADING_CLASS).select("page_id", "parcel_id", "k", F.col("text").alias("label"))
-    values = ordered.where(F.col("cell_class") == DATA_CLASS).select("page_id", "k", F.col("text").alias("value"))
+    heads = ordered.where(F.col("kind") == HEADING_CLASS).select("page_id", "parcel_id", "k", F.col("text").alias("label"))
+    values = ordered.where(F.col("kind") == DATA_CLASS).select("page_id", "k", F.col("text").alias("value"))
     pairs = heads.join(values, ["page_id", "k"]).where(F.col("label") != "")
     return pairs.groupBy("page_id", "parcel_id", "label").agg(F.max_by("value", "k").alias("value"))
 
 
 def heading_pages(parts: DataFrame) -> DataFrame:
-    """Pages with at least one side-heading cell (the others are failed captures)."""
-    return parts.where((F.col("rec") == "cell") & (F.col("cell_class") == HEADING_CLASS)).select("page_id", "parcel_id").distinct()
+    """Pages with at least one side-heading element (the others are failed captures)."""
+    return parts.where(has_class(HEADING_CLASS)).select("page_id", "parcel_id").distinct()
 
 
 def residential_placeholder(parts: DataFrame) -> DataFrame:

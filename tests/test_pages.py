@@ -150,3 +150,13 @@ def test_first_hit_per_parcel(spark):
     pages = spark.createDataFrame(rows, SCHEMA)
     got = {(r.kind, r.parcel_id): r.page_id for r in P.first_hit_per_parcel(pages).collect()}
     assert got == {("site", "A"): 3, ("residential", "A"): 4}
+
+
+def test_headings_on_any_element_and_class_tokens(spark):
+    page = (
+        '<html><body><div class="DataletSideHeading">Card</div><span class="x DataletData">2</span>'
+        '<table><tr><td class="DataletSideHeading big">Style</td><td class="DataletData">RANCH</td></tr></table></body></html>'
+    )
+    pages = _pages(spark, [("residential", "p1", page)])
+    got = sorted(tuple(r) for r in P.label_value_pairs(P.parse_pages(pages)).select("label", "value").collect())
+    assert got == [("Card", "2"), ("Style", "RANCH")]
