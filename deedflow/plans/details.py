@@ -1,6 +1,6 @@
 """Detail work lists and the site and residential detail loads.
 
-The reference workflow fetches details for parcels that lack them.  Here the
+The detail workflow fetches details for parcels that lack them.  Here the
 captured pages stand in for the site: the work lists are anti joins, each
 listed parcel's page is its first search hit, and the loads enrich the
 dimension, add building rows and load owner history as sales.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""The same queries as DuckDB SQL, stating what the jobs compute.
 
 Each constant is a single SELECT over the input tables registered as views
 under their own names.  They restate the cleaning, keying and load rules

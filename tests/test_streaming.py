@@ -45,7 +45,9 @@ def test_restart_neither_loses_nor_repeats(spark, tables):
     src = f"{out}/in"
     rows = tables.sale_extracts.withColumn("_half", F.col("row_no") % 2)
     rows.where("_half = 0").drop("_half").write.parquet(f"{src}/a")
-    stream = lambda: J.stream_table(spark, src + "/*", tables.sale_extracts.schema)
+    def stream():
+        return J.stream_table(spark, src + "/*", tables.sale_extracts.schema)
+
     J.dedup_rows(stream(), out)
     rows.where("_half = 1").drop("_half").write.parquet(f"{src}/b")
     J.dedup_rows(stream(), out)
