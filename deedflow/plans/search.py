@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators import loads as LD
-from ..session import run_dir
+from ..session import run_dir, spread
 from ..sources.tables import Tables
 from .sales import DEFAULT_LOAD_TS
 
@@ -50,7 +50,7 @@ def trailing_year_sales(spark: SparkSession, data_dir: str, as_of: str = "2026-1
 
 def _year_range(extracts: DataFrame, year_start, year_end) -> tuple[int, int]:
     if year_start is None or year_end is None:
-        row = extracts.select(F.year(C.sale_date("sales_date")).alias("y")).agg(F.min("y"), F.max("y")).first()
+        row = spread(extracts).select(F.year(C.sale_date("sales_date")).alias("y")).agg(F.min("y"), F.max("y")).first()
         year_start = row[0] if year_start is None else year_start
         year_end = row[1] if year_end is None else year_end
     if isinstance(year_start, bool) or isinstance(year_end, bool) or not isinstance(year_start, int) or not isinstance(year_end, int):
@@ -65,7 +65,7 @@ def slice_rows(extracts: DataFrame, year_start: int, year_end: int) -> DataFrame
     year = F.year(C.sale_date("sales_date"))
     letter = C.street_letter("property_address")
     slice_no = (F.lit(year_end) - year) * 26 + (F.ascii(letter) - F.lit(ord("a"))) + 1
-    return extracts.withColumns({"_year": year, "_letter": letter}).where(
+    return spread(extracts).withColumns({"_year": year, "_letter": letter}).where(
         F.col("_year").between(year_start, year_end) & F.col("_letter").rlike("^[a-z]$")
     ).withColumn("slice_no", slice_no.cast("int"))
 
