@@ -310,3 +310,23 @@ c AS (SELECT y, l, count(*) AS n FROM t, r WHERE y BETWEEN lo AND hi AND regexp_
 SELECT slice_no::INTEGER AS slice_no, year, letter, make_date(year, 1, 1) AS start_date, make_date(year, 12, 31) AS end_date,
        coalesce(n, 0) AS sales
 FROM sl LEFT JOIN c ON c.y = sl.year AND c.l = sl.letter"""
+
+# Backfill over the data's whole year range: rows get a slice (year of the
+# parsed date descending, then street letter) and the slice order replaces
+# batch order.
+_SLICED = f"""
+sliced AS (
+  SELECT * FROM (
+    SELECT e.*, year({_DATE.format(t=_trim('sales_date'))})::INTEGER AS sy,
+           lower(left(regexp_replace(property_address, '^[\\s\\p{{Z}}]*[0-9]*[\\s\\p{{Z}}]*', ''), 1)) AS sl
+    FROM sale_extracts e),
+    (SELECT min(year({_DATE.format(t=_trim('sales_date'))}))::INTEGER AS lo,
+            max(year({_DATE.format(t=_trim('sales_date'))}))::INTEGER AS hi FROM sale_extracts) r
+  WHERE sy BETWEEN lo AND hi AND regexp_full_match(sl, '[a-z]')),
+sliced2 AS (SELECT * EXCLUDE (lo, hi, sy, sl), (hi - sy) * 26 + (ascii(sl) - 96) AS slice_no FROM sliced)"""
+
+YEAR_BACKFILL_LOAD_SQL = (
+    f"WITH {_SLICED}, {STAGED_CTE}, {NEW_PARCELS_CTE}, {SALES_CTE} SELECT * FROM dim"
+    .replace("FROM sale_extracts),\ny AS", "FROM sliced2),\ny AS", 1)
+    .replace("PARTITION BY pkey ORDER BY batch_id,", "PARTITION BY pkey ORDER BY slice_no,")
+)
