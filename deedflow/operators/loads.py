@@ -24,6 +24,7 @@ join on a unique row id, which partitions evenly.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,19 @@ QUARANTINE_COLUMNS = ["batch_id", *EXTRACT_FIELDS]
 REJECT_COLUMNS = ["batch_id", "source", "parcel_id", "reason", "raw"]
 
 
-def _ts(load_ts):
-    return F.lit(load_ts).cast("timestamp") if not isinstance(load_ts, F.Column) else load_ts
+def utc_timestamp(value) -> F.Column:
+    """A timestamp given as ISO text (read as UTC) or datetime, independent of the session zone."""
+    if isinstance(value, F.Column):
+        return value
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int(round(value.timestamp() * 1_000_000))
+    return F.timestamp_micros(F.lit(micros))
+
+
+_ts = utc_timestamp
 
 
 def new_parcels(staged: DataFrame, stored_parcels: DataFrame, load_ts, buckets=DEFAULT_ID_BUCKETS) -> DataFrame:

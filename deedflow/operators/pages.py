@@ -59,14 +59,19 @@ SITE_COLONLESS = ["School District", "Homestead %", "Homestead Approved Year"]
 SITE_STORED = ["site_location", "legal_description", "municipality", "school_district", "property_type"]
 
 
+PAGES_PER_OUTPUT_BATCH = 256
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens, text_classes) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = {f: [] for f in _PART_FIELDS}
+    """Parse pages batch by batch, emitting output every few hundred pages to bound memory."""
+    cols = {f: [] for f in _PART_FIELDS}
 
-        def add(**values):
-            for f in _PART_FIELDS:
-                cols[f].append(values.get(f))
+    def add(**values):
+        for f in _PART_FIELDS:
+            cols[f].append(values.get(f))
 
+    pending = 0
+    for batch in batches:
         page_ids = batch.column("page_id").to_pylist()
         parcels = batch.column("parcel_id").to_pylist()
         htmls = batch.column("html").to_pylist()
@@ -85,6 +90,12 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], block_ids, class_tokens, t
                 add(**base, rec="class", cell_class=token, n=count)
             for token, text, seq in elements:
                 add(**base, rec="element", cell_class=token, text=text, n=seq)
+            pending += 1
+            if pending >= PAGES_PER_OUTPUT_BATCH:
+                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+                cols = {f: [] for f in _PART_FIELDS}
+                pending = 0
+    if pending:
         yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
 
 

@@ -203,7 +203,7 @@ def enrich_parcels(stored_parcels: DataFrame, site: DataFrame, load_ts) -> DataF
     changed = F.lit(False)
     for c in SITE_ENRICHED:
         changed = changed | ~new_vals[c].eqNullSafe(F.col(c))
-    ts = F.lit(load_ts).cast("timestamp")
+    ts = LD.utc_timestamp(load_ts)
     out = joined.withColumns({**new_vals, "last_modified_date": F.when(changed, ts).otherwise(F.col("last_modified_date"))})
     return out.select(*stored_parcels.columns)
 

@@ -106,12 +106,20 @@ HOUR_PAIRS = T.StructType([
 ])
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def hour_start(c) -> F.Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(HOUR_MICROS)).cast("bigint") * F.lit(HOUR_MICROS))
+
+
 def hourly_handler(out_dir: str):
     """Per micro-batch: store partial counts and parcel pairs, then emit updated totals of touched hours."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        hours = batch.select(F.date_trunc("hour", "captured_at").alias("window_start"), "parcel_id")
+        hours = batch.select(hour_start("captured_at").alias("window_start"), "parcel_id")
         write_partitions(_epoch(hours.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows")), epoch),
                          f"{out_dir}/hour_rows", "_epoch")
         write_partitions(_epoch(hours.where(F.col("parcel_id").isNotNull()).distinct(), epoch),
