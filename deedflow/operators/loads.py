@@ -210,9 +210,10 @@ def load_sales(
         stage_sales(rows, batch_seq, key_cols).withColumn("row_uid", F.monotonically_increasing_id()),
         f"{out_dir}/staged_sales",
     )
-    fresh = new_parcels(staged, stored_parcels, load_ts, buckets)
-    if not create_parcels:
-        fresh = fresh.limit(0)
+    if create_parcels:
+        fresh = new_parcels(staged, stored_parcels, load_ts, buckets)
+    else:
+        fresh = spark.createDataFrame([], DIM_PARCEL)
     added_parcels = write(fresh, f"{out_dir}/dim_parcel")
     dim = stored_parcels.select(*DIM_COLUMNS).unionByName(added_parcels)
 
