@@ -2,7 +2,7 @@
 
 ``lag`` over ``Window.partitionBy(key)`` sorts every row of a key in one
 task, so a parcel holding a large share of all sales becomes a straggler.
-Here each key's rows are split into buckets (years of the sale date): the
+Here each key's rows are split into buckets (months of the sale date): the
 previous row inside a bucket comes from a window over (key, bucket), and the
 previous row of a bucket's first row is the last row of the key's latest
 earlier bucket, found over a small per-(key, bucket) summary table.
@@ -20,7 +20,7 @@ def previous_row(df: DataFrame, key: str, order: str, bucket, values: Sequence[s
     """Add ``prev_<order>`` and ``prev_<value>`` from the row before each row.
 
     Rows are ordered by ``order`` (unique within a key) and ``bucket`` must
-    be a non-decreasing function of ``order`` (for example the year of a date).
+    be a non-decreasing function of ``order`` (for example the month of a date).
     """
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(key, "_bucket").orderBy(order)

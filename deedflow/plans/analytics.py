@@ -57,7 +57,7 @@ def latest_sale_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_pairs(stored_sales: DataFrame) -> DataFrame:
     priced = stored_sales.where(F.col("sales_date").isNotNull() & (F.col("sales_amount") > 0))
-    seq = previous_row(priced.select("id", "sales_date", "sales_amount"), "id", "sales_date", F.year("sales_date"), ["sales_amount"])
+    seq = previous_row(priced.select("id", "sales_date", "sales_amount"), "id", "sales_date", F.trunc("sales_date", "month"), ["sales_amount"])
     return seq.where(F.col("prev_sales_date").isNotNull()).select(
         "id", "sales_date", "sales_amount",
         F.col("prev_sales_date").alias("prev_date"), F.col("prev_sales_amount").alias("prev_amount"),
@@ -75,7 +75,7 @@ def quick_resales(spark: SparkSession, data_dir: str, window_days: int = 365) ->
     """Sales that follow the parcel's previous dated sale within ``window_days``."""
     t = Tables(spark, data_dir)
     dated = t.stored_sales.where(F.col("sales_date").isNotNull()).select("id", "sales_date")
-    seq = previous_row(dated, "id", "sales_date", F.year("sales_date"), [])
+    seq = previous_row(dated, "id", "sales_date", F.trunc("sales_date", "month"), [])
     quick = seq.where(F.col("prev_sales_date").isNotNull()).withColumn(
         "days", F.datediff("sales_date", "prev_sales_date").cast("int")
     ).where(F.col("days") <= window_days)
