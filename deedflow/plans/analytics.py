@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators.sequences import previous_row
 from ..schemas import RESIDENTIAL_COLUMNS
-from ..session import run_dir
 from ..sources.tables import Tables
 
 INDEX_BASE_YEAR = 2000
