@@ -130,3 +130,12 @@ def test_repartitioning_changes_nothing(spark, sf001):
     b = LD.load_sales(spark, shuffled, t.stored_parcels, t.stored_sales, TS, run_dir(spark, "p2"))
     assert a.dim.exceptAll(b.dim).count() == 0 and b.dim.exceptAll(a.dim).count() == 0
     assert a.fact.exceptAll(b.fact).count() == 0 and b.fact.exceptAll(a.fact).count() == 0
+
+
+def test_replacing_a_batch_keeps_the_others(spark):
+    path = f"{run_dir(spark, 'replace-test')}/sales_amount_errors"
+    schema = "batch_id string, sales_amount string"
+    LD.replace_batches(spark.createDataFrame([("a", "1,..."), ("a", "1,..."), ("b", "2,...")], schema), path)
+    LD.replace_batches(spark.createDataFrame([("a", "3,...")], schema), path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("batch_id", "sales_amount").collect())
+    assert got == [("a", "3,..."), ("b", "2,...")]
