@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import DIM_PARCEL, EXTRACT_FIELDS, FACT_SALES
 from .keys import DEFAULT_ID_BUCKETS, consecutive_ids, first_per_key, max_value, nulls_last
+from .skew import hot_keys, join_dimension
 from .staging import raw_json, stage_sales
 
 DIM_COLUMNS = DIM_PARCEL.fieldNames()
@@ -91,7 +92,10 @@ def sale_winners(staged: DataFrame, dim: DataFrame) -> DataFrame:
         [F.col("batch_seq"), *nulls_last("amount", "owner_name"), F.col("row_uid")],
         ["row_uid", "batch_seq", "batch_id", "amount", "owner_name"],
     )
-    return winners.join(dim.select("parcel_id", "id"), "parcel_id").drop("_ua", "_uo")
+    # Hot parcels are found on the staged rows (a Parquet scan), not on the
+    # aggregate, which would otherwise be computed twice.
+    hot = hot_keys(keyed.select("parcel_id"), ["parcel_id"])
+    return join_dimension(winners, dim.select("parcel_id", "id"), "parcel_id", hot=hot).drop("_ua", "_uo")
 
 
 def absent_sales(candidates: DataFrame, stored_sales: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators import loads as LD
 from ..operators.keys import consecutive_ids, max_value
+from ..operators.skew import join_dimension
 from ..operators.staging import stage_sales
 from ..schemas import EXTRACT_FIELDS
 from ..session import run_dir
@@ -73,9 +74,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_parcel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract row resolved to its stored parcel's surrogate key by exact parcel id."""
     t = Tables(spark, data_dir)
-    return t.sale_extracts.select("batch_id", "row_no", "parcel_id").join(
-        t.stored_parcels.select("parcel_id", "id"), "parcel_id"
-    ).select("batch_id", "row_no", "parcel_id", "id")
+    rows = t.sale_extracts.select("batch_id", "row_no", "parcel_id")
+    return join_dimension(rows, t.stored_parcels.select("parcel_id", "id"), "parcel_id").select(
+        "batch_id", "row_no", "parcel_id", "id"
+    )
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +201,8 @@ def amount_errors_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_clean_sales(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
     """Every clean sale after loading all extracts, joined to its parcel."""
     load = run_sales_load(spark, data_dir, load_ts)
-    return load.fact.join(load.dim.select("id", "parcel_id", "property_address", "land_use_type"), "id").select(
+    dim = load.dim.select("id", "parcel_id", "property_address", "land_use_type")
+    return join_dimension(load.fact, dim, "id").select(
         "parcel_id", "property_address", "land_use_type", "sales_date", "sales_amount", "owner_name"
     )
 
