@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators.sequences import previous_row
+from ..operators.skew import join_dimension
 from ..schemas import RESIDENTIAL_COLUMNS
 from ..sources.tables import Tables
 
@@ -78,7 +79,7 @@ def quick_resales(spark: SparkSession, data_dir: str, window_days: int = 365) ->
     quick = seq.where(F.col("prev_sales_date").isNotNull()).withColumn(
         "days", F.datediff("sales_date", "prev_sales_date").cast("int")
     ).where(F.col("days") <= window_days)
-    return quick.join(t.stored_parcels.select("id", "parcel_id"), "id", "left").select(
+    return join_dimension(quick, t.stored_parcels.select("id", "parcel_id"), "id", "left").select(
         "id", "parcel_id", F.col("prev_sales_date").alias("prev_date"), "sales_date", "days"
     )
 
@@ -99,7 +100,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     """Per municipality: exact count and approximate median and 90th percentile price."""
     t = Tables(spark, data_dir)
     priced = t.stored_sales.where(F.col("sales_amount") > 0).select("id", "sales_amount")
-    joined = priced.join(t.stored_parcels.select("id", "municipality"), "id")
+    joined = join_dimension(priced, t.stored_parcels.select("id", "municipality"), "id")
     out = joined.groupBy("municipality").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("sales_amount", [0.5, 0.9], accuracy).alias("q"),

@@ -149,7 +149,7 @@ def extract_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _staged(spark, data_dir).where(
         (F.col("date_status") == "ok") & F.col("amount_status").isin("ok", "one_to_null")
     ).select("batch_id", "row_no", "parcel_id", "sale_date", "amount")
-    with_id = rows.join(t.stored_parcels.select("parcel_id", "id"), "parcel_id")
+    with_id = join_dimension(rows, t.stored_parcels.select("parcel_id", "id"), "parcel_id")
     stored = t.stored_sales.where(F.col("sales_date").isNotNull()).select(
         "id", F.col("sales_date").alias("sale_date"), F.col("sales_amount").alias("stored_amount")
     )
