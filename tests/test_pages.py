@@ -160,3 +160,23 @@ def test_headings_on_any_element_and_class_tokens(spark):
     pages = _pages(spark, [("residential", "p1", page)])
     got = sorted(tuple(r) for r in P.label_value_pairs(P.parse_pages(pages)).select("label", "value").collect())
     assert got == [("Card", "2"), ("Style", "RANCH")]
+
+
+def test_layout_change_is_reported(spark):
+    from deedflow.plans.layout import page_layout_issues
+
+    # Pages made up for the test: a redesigned site page with renamed labels,
+    # a results page whose table is no longer nested, and unpaired headings.
+    renamed = site_page([line.replace("Municipality", "Township") for line in SITE_LINES],
+                        [["Owner", "Book", "Page", "Sale Date", "Sale Price"]])
+    flat = results_page(SALES).replace("<table><tr><td><center><table>", "<table>").replace("</table></center></td></tr></table>", "</table>")
+    unpaired = residential_page([("Card", "1")]).replace("</table>", '<tr><td class="DataletSideHeading">Style</td></tr></table>')
+    good_site = site_page(SITE_LINES, [["Owner", "Book", "Page", "Sale Date", "Sale Price"]])
+    pages = _pages(spark, [("site", "p1", renamed), ("results", None, flat), ("residential", "p3", unpaired),
+                           ("results", None, results_page(SALES)), ("site", "p5", good_site)])
+    issues = {r.page_id: set(r.issues) for r in page_layout_issues(pages, P.parse_pages(pages)).collect()}
+    assert "site_labels_missing" in issues[1]
+    assert "no_results_table" in issues[2]
+    assert "unpaired_headings" in issues[3]
+    assert issues[4] == set()
+    assert issues[5] == {"site_labels_missing"}
