@@ -76,3 +76,25 @@ def test_page_stream_equals_batch(spark, tables):
     J.run_batches(J.stream_table(spark, src, tables.captured_pages.schema, max_files=1), J.page_extract_handler(out), f"{out}/_cp")
     got = J.read_state(spark, f"{out}/result_rows", J.RESULT_ROW_SCHEMA).drop("_epoch")
     assert bag(got.collect()) == bag(page_jobs.result_rows(spark, tables.base_dir).collect())
+
+
+def test_sales_stream_restart_equals_batch(spark, tables):
+    out = run_dir(spark, "sales-restart-test")
+    src = f"{out}/in"
+    rows = tables.sale_extracts.withColumn("_half", F.col("row_no") % 2)
+    keys = J.write_keys(J.stored_sale_keys(tables.stored_sales, tables.stored_parcels), f"{out}/keys")
+
+    def run():
+        stream = J.stream_table(spark, src + "/*", tables.sale_extracts.schema)
+        J.run_batches(stream, J.sales_handler(out, keys), f"{out}/_cp")
+
+    rows.where("_half = 1").drop("_half").write.parquet(f"{src}/late")
+    run()
+    rows.where("_half = 0").drop("_half").write.parquet(f"{src}/early")
+    run()
+    run()
+    got = J.loaded_sales(spark, out, tables.stored_sales, tables.stored_parcels).collect()
+    load = LD.load_sales(spark, tables.sale_extracts, tables.stored_parcels, tables.stored_sales, "2027-01-01",
+                         run_dir(spark, "batch-restart-test"))
+    want = load.fact.join(load.dim.select("id", "parcel_id"), "id").select("parcel_id", "sales_date", "sales_amount", "owner_name")
+    assert bag(got) == bag(want.collect())
