@@ -80,3 +80,11 @@ def test_join_dimension_with_a_hot_key_equals_plain_join(spark):
         got = join_dimension(big, dim, "k", how, share=0.1, min_rows=10)
         want = big.join(dim, "k", how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_components_settle_on_a_long_chain(spark):
+    """A chain of 10,000 nodes, met in mixed order, is one component."""
+    n = 10_000
+    ends = [((i * 7919) % n, i) for i in range(n - 1)] + [(((i + 1) * 7919) % n, i) for i in range(n - 1)]
+    labels = link_components(spark.createDataFrame(ends, "node long, via long"), run_dir(spark, "cc-chain"))
+    assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n)]
