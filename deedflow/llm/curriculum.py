@@ -80,14 +80,14 @@ def moment_of(share: Column, pieces: Column) -> Column:
     return let(F.element_at(F.filter(pieces, lambda p: (p["before"] <= share) | (p["before"] == 0)), -1), invert)
 
 
-def mix_sources(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES, most_reads: int = MOST_READS) -> DataFrame:
+def plan_reads(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES, most_reads: int = MOST_READS) -> DataFrame:
     """One row per document with the tokens taken from it and its moments of training.
 
     Size is the number of words; a null text has none and is never taken.
     Documents of a null source form the last source.  ``reads`` lists, per read,
     the moment and the words taken; the read that meets the source's target is
-    cut there, so each source gives its target to the word.  Rows are sorted by
-    their first moment, untaken documents last.  Equal rows are interchangeable.
+    cut there, so each source gives its target to the word.  ``moment`` is the
+    first read's, and 2 for an untaken document.  Equal rows are interchangeable.
     """
     rows = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
                        ordered_hash("doc_id", "source", "text").alias("_order"))
@@ -108,8 +108,35 @@ def mix_sources(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES, most
         "doc_id", "source", "size", "source_size", "target", reads.alias("reads"), "_order",
     ).withColumn("taken", F.aggregate("reads", F.lit(0).cast("long"), lambda total, r: total + r["words"])).withColumn(
         "moment", F.coalesce(F.get("reads", F.lit(0))["moment"], F.lit(2.0)))
-    mixed = write(mixed, f"{out_dir}/mixed")
-    return mixed.repartitionByRange("moment", "_order").sortWithinPartitions("moment", "_order")
+    return write(mixed, f"{out_dir}/mixed")
+
+
+def mix_sources(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES, most_reads: int = MOST_READS) -> DataFrame:
+    """The rows of ``plan_reads``, range-sorted by their first moment of training."""
+    return plan_reads(docs, out_dir, schedules, most_reads).repartitionByRange("moment", "_order").sortWithinPartitions("moment", "_order")
+
+
+def mixed_documents(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES, most_reads: int = MOST_READS) -> DataFrame:
+    """The documents in training order, columns unchanged, one row per read.
+
+    Documents stay whole: a read that takes less than half of one is left out,
+    so a source differs from its target by at most half a document.  Texts
+    without words have no tokens to train on and are left out.
+    """
+    plan = plan_reads(docs, out_dir, schedules, most_reads)
+    reads = F.filter("reads", lambda r: 2 * r["words"] >= F.col("size"))
+    key = ["doc_id", "source", "_order"]
+    plan = plan.select(*key, F.transform(reads, lambda r: r["moment"]).alias("moments")).where(F.size("moments") > 0).groupBy(*key).agg(
+        F.flatten(F.collect_list("moments")).alias("_moments"), F.count(F.lit(1)).alias("_rows"))
+    plan = write(plan.select(F.col("_order").alias("_key"), "_moments", "_rows"), f"{out_dir}/reads")
+    # Equal rows share their reads: one of them stands for all.
+    single, equal = plan.where("_rows = 1"), plan.where("_rows > 1")
+    order = ordered_hash("doc_id", "source", "text")
+    rows = docs.withColumn("_order", order)
+    once = rows.join(single, F.col("_order") == F.col("_key"))
+    again = rows.join(equal, F.col("_order") == F.col("_key")).dropDuplicates(["_order"])
+    spread = once.unionByName(again).withColumn("_moment", F.explode("_moments"))
+    return spread.repartitionByRange("_moment", "_order").sortWithinPartitions("_moment", "_order").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,18 @@ def components(rows):
                 ra, rb = root(a), root(b)
                 label[max(ra, rb)] = min(ra, rb)
     return {(i, len(sets[i]), root(i)) for i in ids}
+
+
+def personal_data(text):
+    """Known spans [(kind, start, end)] of one text."""
+    text, spans = text or "", []
+    formats = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+               r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+    for kind, pattern in zip(("email", "ip", "card", "phone"), formats):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c in "0123456789"]
+            luhn = sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in m[0].split(".")),
+                    "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]:
+                spans.append((kind, m.start(), m.end()))
+    return spans
