@@ -7,6 +7,8 @@ entry of the matrix times its transpose.  The full product is never formed:
 2.  Two linked sets must share shingles among the first of each in any fixed
     order (here the order of their hashes).  Counting which of those first
     shingles occur in another class leaves out every class that holds too few.
+    Shingles that meet inside one batch are settled there, so a passage that
+    many documents share does not send them all to one task.
 3.  What is left falls into groups connected through shared first shingles.
     Each group is cut into blocks of documents, and each pair of blocks is one
     task, which adds up the overlap counts column block by column block and
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import link_components
@@ -37,7 +39,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 # Further share of a set's shingles that step 2 looks at, in percent.
 EXTRA_PERCENT = 10
-BLOCK_DOCS = 256
+BLOCK_DOCS = 512
 COLUMN_BLOCK = 4096
 # Classes up to this number are broadcast (16 bytes each); more take a shuffle join.
 BROADCAST_ROWS = 1_000_000
@@ -79,38 +81,84 @@ def _must_share(n: np.ndarray | int):
     return -(-n * PERCENT // 100)
 
 
-def _set_table(docs: DataFrame, schema: str, keep: slice | None) -> DataFrame:
-    """Per text with words: its set's key and size, and with ``keep`` its first shingles."""
+def _arrow_ints(rows: list[int | None]) -> pa.Array:
+    return pa.array(rows, pa.int64())
+
+
+def class_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, set_key) of each document; set_key is null without words."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys = [], []
+            for shingles in shingle_sets(batch.column("text")):
+                sizes.append(len(shingles))
+                keys.append(set_key(shingles) if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), _arrow_ints(sizes), _arrow_ints(keys)],
+                                             names=["doc_id", "text_key", "n_shingles", "set_key"])
+
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        read, "doc_id long, text_key long, n_shingles long, set_key long")
+
+
+def first_shingles(docs: DataFrame) -> DataFrame:
+    """The first shingles of each class: (shingle, set_key, n_shingles, known, part).
+
+    A shingle that several classes of a batch hold is ``known`` to be shared; all
+    but one of its rows get a part of their own, away from the shingle's group.
+    """
+    schema = "shingle long, set_key long, n_shingles int, known boolean, part int"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = {set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}
+            sizes = np.array([len(s) for s in classes.values()], dtype=np.int64)
+            firsts = np.minimum(sizes - _must_share(sizes) + 1 + sizes * EXTRA_PERCENT // 100, sizes)
+            shingles = np.concatenate([*(s[:n] for s, n in zip(classes.values(), firsts)), np.empty(0, np.uint64)])
+            _, first, same, count = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+            known = count[same] > 1
+            part = np.where(known & (first[same] != np.arange(len(shingles))), 1 + np.arange(len(shingles)) % 65521, 0)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(shingles.view(np.int64)), pa.array(np.repeat(np.array(list(classes), dtype=np.int64), firsts)),
+                pa.array(np.repeat(sizes, firsts).astype(np.int32)), pa.array(known),
+                pa.array(part.astype(np.int32))], names=[c.split()[0] for c in schema.split(", ")])
+
+    return docs.select("text").mapInArrow(read, schema)
+
+
+def whole_sets(texts: DataFrame) -> DataFrame:
+    """(label, blocks, set_key, shingles) with all shingles of each text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
-            columns = {
-                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_key": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-            }
-            if "shingles" in schema:
-                parts = [s if keep is None else s[:len(s) - _must_share(len(s)) + 1 + len(s) * EXTRA_PERCENT // 100] for s in sets]
-                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-                columns["shingles"] = pa.ListArray.from_arrays(ends, np.concatenate([*parts, np.empty(0, np.uint64)]).view(np.int64))
-            names = [c.split()[0] for c in schema.split(", ")]
-            yield pa.RecordBatch.from_arrays(
-                [columns[c] if c in columns else batch.column(c) for c in names], names=names)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("label"), batch.column("blocks"), _arrow_ints([set_key(s) for s in sets]),
+                pa.array([s.tobytes() for s in sets], pa.binary())], names=["label", "blocks", "set_key", "shingles"])
 
-    return docs.mapInArrow(read, schema)
+    return texts.select("text", "label", "blocks").mapInArrow(read, "label long, blocks int, set_key long, shingles binary")
 
 
 def _link_block(group: pd.DataFrame) -> pd.DataFrame:
     """Links between the rows of one pair of blocks, at most one per document.
 
+    A class may come several times, once per copy of its text.
+
     Overlap counts are summed over blocks of shingles (columns); a pair whose
     count cannot reach its bound with the shingles still to come is dropped.
     """
-    sets = [np.frombuffer(b, dtype=np.int64) for b in group["shingles"]]
+    group = group.drop_duplicates("set_key")
+    while True:  # leave out sets with too many shingles that no other holds
+        sets = [np.frombuffer(b, dtype=np.int64) for b in group["shingles"]]
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        rows = np.repeat(np.arange(len(sets)), sizes)
+        _, column, seen = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]), return_inverse=True, return_counts=True)
+        shared = seen[column] > 1
+        fits = np.bincount(rows[shared], minlength=len(sets)) >= _must_share(sizes)
+        if fits.all():
+            break
+        group = group[fits]
     keys, sides = group["set_key"].to_numpy(), group["side"].to_numpy()
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = seen[column] > 1
+    if not len(keys):
+        return pd.DataFrame({"node": keys, "via": keys})
     rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
@@ -145,18 +193,32 @@ def _link_block(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": keys[mine], "via": keys[root[mine]]})
 
 
-def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
-    """(node, label): classes of the documents that are linked to another class, with their component."""
-    first = _set_table(docs.select("text"), "set_key long, n_shingles long, shingles array<long>", slice(0)).where("set_key is not null")
-    entries = first.select("set_key", "n_shingles", F.posexplode("shingles").alias("at", "shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a <> b").select("shingle")
-    shared = write(entries.join(shared, "shingle").distinct(), f"{out_dir}/shared")
-    # Both of two linked sets have this many of the shared shingles; the other may be smaller by the similarity.
+def rare_links(shared: DataFrame, out_dir: str) -> DataFrame:
+    """(set_key, centre) pairs that connect every two sets which could be linked.
+
+    Two linked sets have ``enough`` of the shared first shingles in common.
+    Sets with fewer are left out.
+    With the rarest first, each set may then skip its ``enough - 1`` commonest,
+    which are the passages that otherwise unrelated documents share.
+    """
+    # The other set may be smaller by the similarity.
     enough = F.floor(F.floor(F.col("n_shingles") * PERCENT / 100) * EXTRA_PERCENT / 100) + 1
     classes = write(shared.groupBy("set_key", "n_shingles").count().where(F.col("count") >= enough).select("set_key"), f"{out_dir}/classes")
-    must = F.ceil(F.col("n_shingles") * PERCENT / 100)
-    lead = shared.where(F.col("at") <= F.col("n_shingles") - must)
-    groups = link_components(lead.join(classes, "set_key").select(F.col("set_key").alias("node"), F.col("shingle").alias("via")), f"{out_dir}/groups")
+    shared = shared.join(classes, "set_key").distinct()
+    holders = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("set_key").alias("centre")).where("holders > 1")
+    shared = shared.join(holders, "shingle")
+    mine = Window.partitionBy("set_key")
+    ranked = shared.withColumns({"rank": F.row_number().over(mine.orderBy("holders", "shingle")), "all": F.count(F.lit(1)).over(mine)})
+    return ranked.where(F.col("rank") <= F.col("all") - enough + 1).select("set_key", "centre").distinct()
+
+
+def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
+    """(node, label): classes of the documents that are linked to another class, with their component."""
+    holders = Window.partitionBy("shingle", "part")
+    shared = first_shingles(docs).withColumns({"low": F.min("set_key").over(holders), "high": F.max("set_key").over(holders)})
+    shared = write(shared.where("known or low <> high").select("shingle", "set_key", "n_shingles"), f"{out_dir}/shared")
+    links = write(rare_links(shared, out_dir), f"{out_dir}/rare")
+    groups = link_components(links.select(F.col("set_key").alias("node"), F.col("centre").alias("via")), f"{out_dir}/groups")
     blocks = groups.groupBy("label").count().where("count > 1").select(
         "label", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks"))
     members = write(groups.join(blocks, "label"), f"{out_dir}/members")
@@ -168,8 +230,7 @@ def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
     chosen = write(chosen, f"{out_dir}/chosen").select("wanted", "label", "blocks")
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
     texts = texts.join(F.broadcast(chosen) if n_members <= BROADCAST_ROWS else chosen, F.col("text_key") == F.col("wanted"))
-    full = _set_table(texts.select("text", "label", "blocks"), "label long, blocks int, set_key long, shingles array<long>", None)
-    full = write(full.groupBy("label", "blocks", "set_key").agg(F.first("shingles").alias("shingles")), f"{out_dir}/sets")
+    full = write(whole_sets(texts), f"{out_dir}/sets")
 
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = full.withColumn("block", block).select(
@@ -180,11 +241,7 @@ def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _product(pairs: DataFrame) -> DataFrame:
-    def blocks(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.assign(shingles=[np.asarray(s, dtype=np.int64).tobytes() for s in group["shingles"]])
-        return _link_block(group)
-
-    return pairs.groupBy("label", "i", "j").applyInPandas(blocks, "node long, via long")
+    return pairs.groupBy("label", "i", "j").applyInPandas(_link_block, "node long, via long")
 
 
 def near_duplicates(docs: DataFrame, out_dir: str) -> DataFrame:
@@ -195,8 +252,7 @@ def near_duplicates(docs: DataFrame, out_dir: str) -> DataFrame:
     and links with nothing, not even with its like.  A null doc_id takes part,
     but names a component only if no other id is there.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    rows = write(_set_table(keyed, "doc_id long, text_key long, n_shingles long, set_key long", None), f"{out_dir}/rows")
+    rows = write(class_rows(docs), f"{out_dir}/rows")
     labels = similar_sets(docs, rows, out_dir)
     classes = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(labels, F.col("set_key") == F.col("node"), "left").withColumn("label", F.coalesce("label", "set_key"))
