@@ -9,6 +9,8 @@ entry of the matrix times its transpose.  The full product is never formed:
     shingles occur in another class leaves out every class that holds too few.
     Shingles that meet inside one batch are settled there, so a passage that
     many documents share does not send them all to one task.
+    The same count over whole sets then leaves out all that hold less than the
+    required share in common with any other.
 3.  What is left falls into groups connected through shared first shingles.
     Each group is cut into blocks of documents, and each pair of blocks is one
     task, which adds up the overlap counts column block by column block and
@@ -100,41 +102,62 @@ def class_rows(docs: DataFrame) -> DataFrame:
         read, "doc_id long, text_key long, n_shingles long, set_key long")
 
 
-def first_shingles(docs: DataFrame) -> DataFrame:
-    """The first shingles of each class: (shingle, set_key, n_shingles, known, part).
+ENTRY_SCHEMA = "shingle long, set_key long, n_shingles int, known boolean, part int"
+
+
+def _entries(classes: dict[int, np.ndarray], first_only: bool) -> pa.RecordBatch:
+    """The matrix entries of a batch of classes: (shingle, set_key, n_shingles, known, part).
 
     A shingle that several classes of a batch hold is ``known`` to be shared; all
     but one of its rows get a part of their own, away from the shingle's group.
     """
-    schema = "shingle long, set_key long, n_shingles int, known boolean, part int"
+    sizes = np.array([len(s) for s in classes.values()], dtype=np.int64)
+    taken = np.minimum(sizes - _must_share(sizes) + 1 + sizes * EXTRA_PERCENT // 100, sizes) if first_only else sizes
+    shingles = np.concatenate([*(s[:n] for s, n in zip(classes.values(), taken)), np.empty(0, np.uint64)])
+    _, first, same, count = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
+    known = count[same] > 1
+    part = np.where(known & (first[same] != np.arange(len(shingles))), 1 + np.arange(len(shingles)) % 65521, 0)
+    return pa.RecordBatch.from_arrays([
+        pa.array(shingles.view(np.int64)), pa.array(np.repeat(np.array(list(classes), dtype=np.int64), taken)),
+        pa.array(np.repeat(sizes, taken).astype(np.int32)), pa.array(known), pa.array(part.astype(np.int32))],
+        names=[c.split()[0] for c in ENTRY_SCHEMA.split(", ")])
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """(shingle, set_key, n_shingles) of the entries whose shingle another class holds too."""
+    holders = Window.partitionBy("shingle", "part")
+    entries = entries.withColumns({"low": F.min("set_key").over(holders), "high": F.max("set_key").over(holders)})
+    return entries.where("known or low <> high").select("shingle", "set_key", "n_shingles")
+
 
+def first_shingles(docs: DataFrame) -> DataFrame:
+    """Entries of the first shingles of each text's class."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes = {set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}
-            sizes = np.array([len(s) for s in classes.values()], dtype=np.int64)
-            firsts = np.minimum(sizes - _must_share(sizes) + 1 + sizes * EXTRA_PERCENT // 100, sizes)
-            shingles = np.concatenate([*(s[:n] for s, n in zip(classes.values(), firsts)), np.empty(0, np.uint64)])
-            _, first, same, count = np.unique(shingles, return_index=True, return_inverse=True, return_counts=True)
-            known = count[same] > 1
-            part = np.where(known & (first[same] != np.arange(len(shingles))), 1 + np.arange(len(shingles)) % 65521, 0)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(shingles.view(np.int64)), pa.array(np.repeat(np.array(list(classes), dtype=np.int64), firsts)),
-                pa.array(np.repeat(sizes, firsts).astype(np.int32)), pa.array(known),
-                pa.array(part.astype(np.int32))], names=[c.split()[0] for c in schema.split(", ")])
+            yield _entries({set_key(s): s for s in shingle_sets(batch.column("text")) if len(s)}, first_only=True)
+
+    return docs.select("text").mapInArrow(read, ENTRY_SCHEMA)
+
 
-    return docs.select("text").mapInArrow(read, schema)
+def all_shingles(sets: DataFrame) -> DataFrame:
+    """Entries of all shingles of ``whole_sets``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, packed = batch.column("set_key").to_pylist(), batch.column("shingles").to_pylist()
+            yield _entries({k: np.frombuffer(s, dtype=np.uint64) for k, s in zip(keys, packed)}, first_only=False)
+
+    return sets.select("set_key", "shingles").mapInArrow(read, ENTRY_SCHEMA)
 
 
 def whole_sets(texts: DataFrame) -> DataFrame:
-    """(label, blocks, set_key, shingles) with all shingles of each text."""
+    """(set_key, shingles) with all shingles of each text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("label"), batch.column("blocks"), _arrow_ints([set_key(s) for s in sets]),
-                pa.array([s.tobytes() for s in sets], pa.binary())], names=["label", "blocks", "set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays([_arrow_ints([set_key(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                             names=["set_key", "shingles"])
 
-    return texts.select("text", "label", "blocks").mapInArrow(read, "label long, blocks int, set_key long, shingles binary")
+    return texts.select("text").mapInArrow(read, "set_key long, shingles binary")
 
 
 def _link_block(group: pd.DataFrame) -> pd.DataFrame:
@@ -214,23 +237,26 @@ def rare_links(shared: DataFrame, out_dir: str) -> DataFrame:
 
 def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
     """(node, label): classes of the documents that are linked to another class, with their component."""
-    holders = Window.partitionBy("shingle", "part")
-    shared = first_shingles(docs).withColumns({"low": F.min("set_key").over(holders), "high": F.max("set_key").over(holders)})
-    shared = write(shared.where("known or low <> high").select("shingle", "set_key", "n_shingles"), f"{out_dir}/shared")
+    shared = write(_shared(first_shingles(docs)), f"{out_dir}/shared")
     links = write(rare_links(shared, out_dir), f"{out_dir}/rare")
-    groups = link_components(links.select(F.col("set_key").alias("node"), F.col("centre").alias("via")), f"{out_dir}/groups")
-    blocks = groups.groupBy("label").count().where("count > 1").select(
-        "label", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = write(groups.join(blocks, "label"), f"{out_dir}/members")
 
     # One text per class, found by the hash of the text before any shingles are made again.
-    n_members = members.count()
-    chosen = rows.join(members, rows["set_key"] == members["node"]).groupBy("node").agg(
-        F.min("text_key").alias("wanted"), F.first("label").alias("label"), F.first("blocks").alias("blocks"))
-    chosen = write(chosen, f"{out_dir}/chosen").select("wanted", "label", "blocks")
+    classes = links.select(F.col("set_key").alias("_class")).distinct()
+    chosen = rows.join(classes, F.col("set_key") == F.col("_class")).groupBy("set_key").agg(F.min("text_key").alias("wanted"))
+    chosen = write(chosen.select("wanted"), f"{out_dir}/chosen")
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    texts = texts.join(F.broadcast(chosen) if n_members <= BROADCAST_ROWS else chosen, F.col("text_key") == F.col("wanted"))
-    full = write(whole_sets(texts), f"{out_dir}/sets")
+    sets = whole_sets(texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, F.col("text_key") == F.col("wanted")))
+    sets = write(sets, f"{out_dir}/sets")
+
+    # The whole sets are known now, and so is how many of their shingles any other set holds.
+    must = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    fitting = _shared(all_shingles(sets)).groupBy("set_key", "n_shingles").count().where(F.col("count") >= must).select("set_key")
+    links = links.join(write(fitting, f"{out_dir}/fitting"), "set_key")
+    groups = link_components(links.select(F.col("set_key").alias("node"), F.col("centre").alias("via")), f"{out_dir}/groups")
+    blocks = groups.groupBy("label").count().where("count > 1").select(
+        "label", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks"))
+    members = write(groups.join(blocks, "label").withColumnRenamed("node", "set_key"), f"{out_dir}/members")
+    full = sets.join(members, "set_key")
 
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = full.withColumn("block", block).select(
