@@ -2,8 +2,8 @@
 
 A benchmark item is cut into windows of 13 words, and each window into
 shingles of five.  A document that holds a window holds all of its shingles, so
-it is enough to look for one: the one rarest in the documents, since required
-overlap minus one shingles may be left out of the join.  A hit fixes where the
+it is enough to look for one: the one that fewest windows share, since required
+overlap minus one shingles may be left out of the join under any fixed order.  A hit fixes where the
 window would start; the length and position bounds are checked, and then the
 words themselves are compared.
 
@@ -67,18 +67,13 @@ def find_windows(docs: DataFrame, windows: DataFrame, out_dir: str, block: int =
         words.alias("words"), F.flatten(F.array(*[shingles(words, w) for w in widths])).alias("held")))
     held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), read.alias("read")).select("doc_id", "text_key", "read.*")
 
-    blocks = range(max(1, -(-parts.select("window").distinct().count() // block)))
-    in_block = lambda b: F.pmod("window", F.lit(len(blocks))) == b
-    counted = reduce(DataFrame.unionByName, [
-        held.select(F.explode("held.shingle").alias("shingle")).join(
-            F.broadcast(parts.where(in_block(b)).select("shingle").distinct()), "shingle"
-        ).groupBy("shingle").agg(F.count(F.lit(1)).alias("found")) for b in blocks])
-    counted = write(counted.groupBy("shingle").agg(F.max("found").alias("found")), f"{out_dir}/counted")
-    # A window with a shingle that no document holds cannot occur.
-    rarest = parts.join(counted, "shingle", "left").groupBy("window").agg(
-        F.min(F.struct(F.coalesce("found", F.lit(0)).alias("found"), "shingle", "at", "tokens", "length")).alias("r")
-    ).where("r.found > 0").select("window", "r.shingle", F.col("r.at").alias("offset"), "r.tokens", "r.length")
+    rarity = parts.groupBy("shingle").agg(F.count_distinct("window").alias("windows"))
+    rarest = parts.join(rarity, "shingle").groupBy("window").agg(
+        F.min(F.struct("windows", "shingle", "at", "tokens", "length")).alias("r")
+    ).select("window", "r.shingle", F.col("r.at").alias("offset"), "r.tokens", "r.length")
     rarest = write(rarest, f"{out_dir}/rarest")
+    blocks = range(max(1, -(-rarest.count() // block)))
+    in_block = lambda b: F.pmod("window", F.lit(len(blocks))) == b
     found = reduce(DataFrame.unionByName, [
         held.select("doc_id", "text_key", "words", F.size("words").alias("n"), F.explode("held").alias("h")).select(
             "doc_id", "text_key", "words", "n", "h.shingle", "h.at"
