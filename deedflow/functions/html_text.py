@@ -22,17 +22,22 @@ dropped.  A truncated page still yields everything whose start tag it holds.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 SKIP_TAGS = frozenset(("script", "style"))
+OTHER_SPACE = re.compile(r"[^\S\xa0]+")
 
 
 def visible_text(parts: list[str]) -> str:
-    """Join collected text pieces and normalise them line by line."""
-    lines = [" ".join(line.split()) for line in "".join(parts).split("\n")]
+    """Join collected text pieces and normalise them line by line.
+
+    Each non-breaking space stays a space; runs of other white space become one.
+    """
+    lines = [OTHER_SPACE.sub(" ", line).replace("\xa0", " ").strip() for line in "".join(parts).split("\n")]
     start, end = 0, len(lines)
     while start < end and not lines[start]:
         start += 1
@@ -156,7 +161,7 @@ class PageParser(HTMLParser):
         for cap in self.captures:
             if cap[1] == tag and tag not in VOID_TAGS:
                 cap[2] += 1
-        if tag not in ("td", "th") and tag not in VOID_TAGS and self.text_classes:
+        if tag != "td" and tag not in VOID_TAGS and self.text_classes:
             for token in tokens:
                 if token in self.text_classes:
                     self.cell_count += 1
@@ -189,7 +194,7 @@ class PageParser(HTMLParser):
             self._close_cell(idx)
             if not table.row_open:
                 self._open_row(idx, None)
-            table.cells += 1
+            table.cells += tag == "td"
             self.cell_count += 1
             table.cell = _Cell(self.cell_count, table.rows, table.cells, table.row_class, klass, tag == "td")
 
@@ -240,12 +245,19 @@ class PageParser(HTMLParser):
         self.captures = []
 
 
+def whole_tags(html: str) -> str:
+    """A page without the tag that its end cuts off."""
+    last = html.rfind("<")
+    cut = last >= 0 and ">" not in html[last:] and html[last + 1:last + 2].isalpha() | (html[last + 1:last + 2] in ("/", "!", ""))
+    return html[:last] if cut else html
+
+
 def parse_page(html: str | None, block_ids=(), class_tokens=(), text_classes=(), with_elements=False):
     """Parse one page; returns (cells, tables, blocks, class_counts[, elements])."""
     parser = PageParser(block_ids, class_tokens, text_classes)
     if html:
         try:
-            parser.feed(html)
+            parser.feed(whole_tags(html))
         except Exception:
             pass
         parser.finish()

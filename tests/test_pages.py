@@ -180,3 +180,12 @@ def test_layout_change_is_reported(spark):
     assert "unpaired_headings" in issues[3]
     assert issues[4] == set()
     assert issues[5] == {"site_labels_missing"}
+
+
+def test_cells_headings_and_cut_tags():
+    """A made-up page: th cells, two non-breaking spaces, and an end inside a tag."""
+    from deedflow.functions.html_text import parse_page
+
+    page = '<table><tr><th class="h">Head</th><td>a&nbsp;&nbsp;b  c</td><td>d</td></tr></table><div id="x">value</b'
+    cells, _, blocks, _, elements = parse_page(page, ("x",), (), ("h",), with_elements=True)
+    assert "a  b c" in str(cells) and blocks == [("x", "value")] and elements[0][:2] == ("h", "Head")
