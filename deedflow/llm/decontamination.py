@@ -22,25 +22,29 @@ from pyspark.sql import functions as F
 from ..operators.loads import write
 from ..session import run_dir
 from ..sources.tables import read_table
-from .expressions import ascii_lower, let, positions
+from .expressions import ascii_lower, positions
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
 # Windows per broadcast: about 200 bytes each.
 BLOCK_WINDOWS = 200_000
-LOWER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What separates words once A to Z are lower-cased: ASCII other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def content_words(text: Column) -> Column:
     """Lower-cased words of letters and digits; none for a null text."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(LOWER_WORD), F.lit(0))
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
-def shingles(tokens: Column, width: int) -> Column:
-    """(hash, position) of every run of ``width`` words."""
-    return F.transform(positions(0, F.size(tokens) - width), lambda i: F.struct(
-        F.xxhash64(F.slice(tokens, i + 1, width)).alias("shingle"), i.alias("at")))
+def with_shingles(rows: DataFrame, words: str, widths: list[int]) -> DataFrame:
+    """Each row once per word ``at`` and width, with the hash of the ``shingle`` of that many words from there.
+
+    Shingles that start too close to the end are cut short.
+    """
+    hashes = [F.xxhash64(*[F.get(words, F.col("at") + k) for k in range(width)]) for width in widths]
+    shingle = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
+    return rows.select("*", F.posexplode(words).alias("at", "_word")).select("*", shingle.alias("shingle")).drop("_word")
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
@@ -59,13 +63,10 @@ def find_windows(docs: DataFrame, windows: DataFrame, out_dir: str, block: int =
     widths = sorted(r.width for r in distinct.select("width").distinct().collect())
     if not widths:
         return write(docs.sparkSession.createDataFrame([], "doc_id long, text_key long, window long, start int, length int"), f"{out_dir}/found")
-    parts = reduce(DataFrame.unionByName, [
-        distinct.where(F.col("width") == w).select("*", F.explode(shingles(F.col("tokens"), w)).alias("s")).select(
-            "window", "tokens", "length", "s.*") for w in widths])
-    parts = write(parts, f"{out_dir}/shingles")
-    read = let(content_words(F.col("text")), lambda words: F.struct(
-        words.alias("words"), F.flatten(F.array(*[shingles(words, w) for w in widths])).alias("held")))
-    held = docs.select("doc_id", F.xxhash64("text").alias("text_key"), read.alias("read")).select("doc_id", "text_key", "read.*")
+    parts = reduce(DataFrame.unionByName, [with_shingles(distinct.where(F.col("width") == w), "tokens", [w]) for w in widths])
+    parts = write(parts.where(F.col("at") + F.col("width") <= F.col("length")).drop("width"), f"{out_dir}/shingles")
+    read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), content_words(F.col("text")).alias("words"))
+    held = with_shingles(read, "words", widths)
 
     rarity = parts.groupBy("shingle").agg(F.count_distinct("window").alias("windows"))
     rarest = parts.join(rarity, "shingle").groupBy("window").agg(
@@ -75,12 +76,10 @@ def find_windows(docs: DataFrame, windows: DataFrame, out_dir: str, block: int =
     blocks = range(max(1, -(-rarest.count() // block)))
     in_block = lambda b: F.pmod("window", F.lit(len(blocks))) == b
     found = reduce(DataFrame.unionByName, [
-        held.select("doc_id", "text_key", "words", F.size("words").alias("n"), F.explode("held").alias("h")).select(
-            "doc_id", "text_key", "words", "n", "h.shingle", "h.at"
-        ).join(
+        held.join(
             F.broadcast(rarest.where(in_block(b)).withColumnRenamed("shingle", "wanted")),
             (F.col("shingle") == F.col("wanted")) & (F.col("at") >= F.col("offset"))
-            & (F.col("at") - F.col("offset") + F.col("length") <= F.col("n"))
+            & (F.col("at") - F.col("offset") + F.col("length") <= F.size("words"))
             & (F.slice("words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)) + 1, F.col("length")) == F.col("tokens")),
         ).select("doc_id", "text_key", "window", (F.col("at") - F.col("offset")).alias("start"), "length") for b in blocks])
     return write(found, f"{out_dir}/found")
@@ -117,7 +116,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, out_dir: str) -> D
     benchmark items nothing is.
     """
     hits = write(contamination(docs, benchmark, out_dir), f"{out_dir}/hits").withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"})
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(ANY_WORD)).cast("long")
+    n_words = F.size(content_words(F.col("text"))).cast("long")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), n_words.alias("n_words"))
     found = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
@@ -131,7 +130,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, out_dir: str) -> Da
     """The documents, columns unchanged, without those that are contaminated."""
     hits = contamination(docs, benchmark, out_dir).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "n_hit")
     hits = write(hits, f"{out_dir}/hits")
-    n_words = F.regexp_count(F.coalesce(docs["text"], F.lit("")), F.lit(ANY_WORD))
+    n_words = F.size(content_words(docs["text"]))
     same = docs["doc_id"].eqNullSafe(hits["_doc"]) & (F.xxhash64(docs["text"]) == hits["_key"])
     return docs.join(hits, same & is_contaminated(hits["n_hit"], n_words), "left_anti")
 
