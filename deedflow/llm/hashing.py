@@ -9,7 +9,8 @@ import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
-CHUNK_BYTES = 4 << 20
+# Each byte takes some 30 bytes of working memory.
+CHUNK_BYTES = 512 << 10
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -52,8 +53,11 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) ->
     powers = np.full(n, MULTIPLIER, dtype=np.uint64)
     np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
-    back = np.full(n, INVERSE, dtype=np.uint64)
-    np.multiply.accumulate(back, out=back)
-    hashes = mix((sums[ends] - sums[starts]) * back[starts])
+    sums[1:] = data
+    sums[1:] += np.uint64(1)
+    sums[1:] *= powers
+    np.cumsum(sums, out=sums)
+    powers[:] = INVERSE
+    np.multiply.accumulate(powers, out=powers)
+    hashes = mix((sums[ends] - sums[starts]) * powers[starts])
     return hashes, np.diff(np.searchsorted(starts, offsets))
