@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
+from ..operators.loads import write
 from ..operators.sequences import previous_row
 from ..operators.skew import join_dimension
 from ..schemas import RESIDENTIAL_COLUMNS
+from ..session import run_dir
 from ..sources.tables import Tables
 
 INDEX_BASE_YEAR = 2000
@@ -168,12 +170,14 @@ def frequent_owners(spark: SparkSession, data_dir: str, share: float = 0.002) ->
     """Owner keys holding at least ``share`` of the captured rows with an owner.
 
     Counts are combined map-side per raw name, keyed once per distinct name
-    and summed per key, so the counts are exact and the scan is one pass.
+    and summed per key, so the counts are exact.  They are written once and read
+    for the total and the result, so the captured rows are scanned once.
     """
     extracts = Tables(spark, data_dir).sale_extracts
     per_name = extracts.where(~C.is_blank("owner_name")).groupBy("owner_name").agg(F.count(F.lit(1)).alias("n"))
     per_key = per_name.withColumn("owner_key", C.owner_key("owner_name")).where(F.col("owner_key").isNotNull()).groupBy(
         "owner_key").agg(F.sum("n").alias("rows"))
+    per_key = write(per_key, f"{run_dir(spark, 'frequent-owners')}/counts")
     total = per_key.agg(F.sum("rows")).first()[0] or 0
     scale = 10**6
     threshold = int(round(share * scale))

@@ -16,8 +16,10 @@ from ..sources.tables import Tables
 # ignored when matching owner names.
 HOLDING_WORDS = [
     "TRUST", "TRUSTS", "TR", "TRS", "TRUSTEE", "TRUSTEES", "REVOCABLE", "IRREVOCABLE", "LIVING", "FAMILY",
-    "ESTATE", "EST", "ETAL", "ET", "AL", "UX", "THE", "OF", "AND", "JR", "SR", "II", "III",
+    "ESTATE", "EST", "ETAL", "ET", "AL", "UX", "THE", "OF", "AND",
 ]
+# Words that tell relatives of one name apart; never cut to an initial.
+GENERATIONS = ["JR", "SR", "II", "III", "IV"]
 MAX_ABBREVIATED = 4
 
 
@@ -71,7 +73,7 @@ def name_keys(names: DataFrame) -> DataFrame:
         lambda w: (w != "") & ~w.isin(HOLDING_WORDS),
     )
     base = names.select("owner_key", words.alias("w")).where(F.size("w") > 0)
-    surname, rest = F.col("w")[0], F.slice("w", 2, 1000)
+    surname, rest = F.col("w")[0], F.slice("w", F.lit(2), F.size("w"))
     strict = base.select("owner_key", F.concat(F.lit("S:"), F.array_join(F.array_sort("w"), " ")).alias("key"))
     abbreviated = F.exists(rest, lambda x: F.length(x) == 1)
     # Full names emit every form with some given names cut to initials (at
@@ -80,8 +82,9 @@ def name_keys(names: DataFrame) -> DataFrame:
     forms = F.transform(
         F.sequence(F.lit(0), F.pow(F.lit(2), F.size(given)).cast("int") - 1),
         lambda mask: F.array_join(F.concat(F.array(surname), F.transform(
-            given, lambda x, j: F.when(F.floor(mask / F.pow(F.lit(2), j)) % 2 == 1, F.substring(x, 1, 1)).otherwise(x)
-        ), F.slice(rest, MAX_ABBREVIATED + 1, 1000)), " "),
+            given, lambda x, j: F.when(
+                (F.floor(mask / F.pow(F.lit(2), j)) % 2 == 1) & ~x.isin(GENERATIONS), F.substring(x, 1, 1)).otherwise(x)
+        ), F.slice(rest, F.lit(MAX_ABBREVIATED + 1), F.size(rest))), " "),
     )
     own = F.array_join(F.col("w"), " ")
     inits = base.where(F.size(rest) > 0).select(
