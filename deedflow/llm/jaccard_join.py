@@ -43,7 +43,7 @@ PERCENT = 80
 EXTRA_PERCENT = 10
 BLOCK_DOCS = 512
 COLUMN_BLOCK = 4096
-# Classes up to this number are broadcast (16 bytes each); more take a shuffle join.
+# Keys up to this number are broadcast (two long values each at most); more take a shuffle join.
 BROADCAST_ROWS = 1_000_000
 
 # Bytes to token class: ASCII white space separates; A to Z count as a to z.
@@ -87,6 +87,11 @@ def _arrow_ints(rows: list[int | None]) -> pa.Array:
     return pa.array(rows, pa.int64())
 
 
+def _small(keys: DataFrame) -> DataFrame:
+    """``keys``, a written table, marked for broadcast if its counted rows allow it, so that texts stay where they are."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def class_rows(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_key) of each document; set_key is null without words."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +250,7 @@ def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
     chosen = rows.join(classes, F.col("set_key") == F.col("_class")).groupBy("set_key").agg(F.min("text_key").alias("wanted"))
     chosen = write(chosen.select("wanted"), f"{out_dir}/chosen")
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    sets = whole_sets(texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, F.col("text_key") == F.col("wanted")))
+    sets = whole_sets(texts.join(_small(chosen), F.col("text_key") == F.col("wanted")))
     sets = write(sets, f"{out_dir}/sets")
 
     # The whole sets are known now, and so is how many of their shingles any other set holds.
@@ -295,14 +300,15 @@ def drop_near_duplicates(docs: DataFrame, out_dir: str) -> DataFrame:
     Of rows that agree in doc_id and text one stays.  Rows without a doc_id all stay.
     """
     found = near_duplicates(docs, out_dir).where("doc_id is not null")
-    marks = found.groupBy("doc_id", "text_key").agg(
+    marks = found.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.max(F.col("doc_id") != F.col("component_id")).alias("_gone"), (F.count(F.lit(1)) > 1).alias("_again")
-    ).where("_gone or _again").withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"})
+    ).where("_gone or _again")
     marks = write(marks, f"{out_dir}/marks")
-    marked = docs.join(marks, (docs["doc_id"] == marks["_doc"]) & (F.xxhash64(docs["text"]) == marks["_key"]), "left")
-    once = marked.where("_doc is null")
-    again = marked.where("not _gone and _again").dropDuplicates(["_doc", "_key"])
-    return once.unionByName(again).select(docs.columns)
+    repeated = write(marks.where("not _gone").select("_doc", "_key"), f"{out_dir}/repeated")
+    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    once = docs.join(_small(marks.select("_doc", "_key")), same, "left_anti")
+    again = docs.join(_small(repeated), same).dropDuplicates(["_doc", "_key"])
+    return once.unionByName(again.select(docs.columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
