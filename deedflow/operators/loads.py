@@ -153,28 +153,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", buckets: int = BATCH_BUCKETS) -> DataFrame:
-    """Write ``rows`` so that each of their batches replaces its earlier rows at ``path``.
+def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", loaded: DataFrame | None = None,
+                    buckets: int = BATCH_BUCKETS) -> DataFrame:
+    """Write ``rows`` so that every loaded batch replaces its earlier rows at ``path``.
+
+    ``loaded`` holds the key of each batch of this load (by default those of
+    ``rows``); a batch that now has no rows loses its earlier ones.
 
     Rows live in hash buckets of the batch key (not one folder per batch, which
-    would mean millions of tiny folders).  Only the buckets holding a written
-    batch are rewritten: their other batches are kept, the written batches'
+    would mean millions of tiny folders).  Only the buckets holding a loaded
+    batch are rewritten: their other batches are kept, the loaded batches'
     old rows dropped.  The merged buckets are staged first, so the table is
     never read and overwritten by the same job.
     """
     spark = rows.sparkSession
-    tagged = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    tagged, emptied = rows.withColumn("_bucket", bucket), []
     if _exists(spark, path):
+        loaded = (rows if loaded is None else loaded).select(key).distinct()
+        touched = loaded.select(bucket.alias("_bucket")).distinct()
         old = spark.read.schema(tagged.schema).parquet(path)
-        touched = tagged.select("_bucket").distinct()
-        kept = old.join(touched, "_bucket", "left_semi").join(tagged.select(key).distinct(), key, "left_anti")
-        merged = kept.unionByName(tagged)
-        staging = f"{path}_staging"
-        merged.write.mode("overwrite").parquet(staging)
-        tagged = spark.read.schema(tagged.schema).parquet(staging)
+        kept = old.join(touched, "_bucket", "left_semi").join(loaded, key, "left_anti")
+        tagged = write(kept.unionByName(tagged), f"{path}_staging")
+        emptied = old.select("_bucket").distinct().join(touched, "_bucket", "left_semi").join(tagged, "_bucket", "left_anti").collect()
     # One task per bucket, so each bucket folder gets one file per write.
     (tagged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(path))
+    # A bucket without rows is not overwritten by the write above.
+    for row in emptied:
+        tagged.limit(0).drop("_bucket").write.mode("overwrite").parquet(f"{path}/_bucket={row['_bucket']}")
     return spark.read.schema(tagged.schema).parquet(path).drop("_bucket")
 
 
@@ -233,7 +240,7 @@ def load_sales(
         .otherwise(F.lit("duplicate")),
     ).drop("_loaded")
 
-    quarantine = replace_batches(quarantine_rows(staged), f"{out_dir}/sales_amount_errors")
+    quarantine = replace_batches(quarantine_rows(staged), f"{out_dir}/sales_amount_errors", loaded=staged)
     rejects = outcomes.where(F.col("outcome") != "loaded").select(
         "batch_id", F.lit(source).alias("source"), "parcel_id", F.col("outcome").alias("reason"), raw_json().alias("raw")
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..functions.html_text import parse_page
 from ..schemas import EXTRACT_FIELDS, RESIDENTIAL_ATTRIBUTES, RESIDENTIAL_COUNTS
-from ..session import spread
 
 PARTS_SCHEMA = (
     "page_id bigint, parcel_id string, rec string, table_no int, row_no int, cell_no int, "
@@ -106,9 +105,12 @@ _ARROW_SCHEMA = pa.schema([(f.split()[0], _ARROW_TYPES[f.split()[1]]) for f in P
 def parse_pages(pages: DataFrame, block_ids: Sequence[str] = (SITE_BLOCK,),
                 class_tokens: Sequence[str] = (RESULTS_COUNT_CLASS,),
                 text_classes: Sequence[str] = (HEADING_CLASS, DATA_CLASS)) -> DataFrame:
-    """Cells, tables, blocks, class counts and classed elements of every page (one Python pass)."""
+    """Cells, tables, blocks, class counts and classed elements of every page (one Python pass).
+
+    Write the result before using it more than once: each use parses again.
+    """
     block_ids, class_tokens, text_classes = tuple(block_ids), tuple(class_tokens), tuple(text_classes)
-    return spread(pages.select("page_id", "parcel_id", "html")).mapInArrow(
+    return pages.select("page_id", "parcel_id", "html").mapInArrow(
         lambda it: _parse_batches(it, block_ids, class_tokens, text_classes), PARTS_SCHEMA
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import loads as LD
 from ..operators import pages as P
 from ..schemas import PARCEL_RESIDENTIAL, RESIDENTIAL_ATTRIBUTES, RESIDENTIAL_COUNTS
-from ..session import run_dir
+from ..session import run_dir, spread
 from ..sources.tables import Tables
 from .sales import DEFAULT_LOAD_TS
 
@@ -99,18 +99,17 @@ def parcel_lookup(spark: SparkSession, data_dir: str, parcel_ids: Sequence[str]
 
 def chosen_pages(pages: DataFrame, kind: str, work: DataFrame | None = None) -> DataFrame:
     """Full page rows of each parcel's first hit of ``kind`` (optionally only listed parcels)."""
-    first = P.first_hit_per_parcel(pages.where(F.col("kind") == kind)).select("page_id")
+    first = P.first_hit_per_parcel(pages.where(F.col("kind") == kind))
     if work is not None:
-        first = first.join(
-            pages.select("page_id", "parcel_id").join(work.select("parcel_id"), "parcel_id", "left_semi"), "page_id", "left_semi"
-        )
-    return pages.join(first, "page_id", "left_semi")
+        first = first.join(work.select("parcel_id"), "parcel_id", "left_semi")
+    return spread(pages).join(first.select("page_id"), "page_id", "left_semi")
 
 
 def staging_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged site rows (first-hit pages) of parcels whose municipality is not yet filled."""
     t = Tables(spark, data_dir)
-    staged = P.site_columns(P.site_block_fields(P.parse_pages(chosen_pages(t.captured_pages, "site"))))
+    parts = LD.write(P.parse_pages(chosen_pages(t.captured_pages, "site")), f"{run_dir(spark, 'prune')}/page_parts")
+    staged = P.site_columns(P.site_block_fields(parts))
     filled = t.stored_parcels.where(F.col("municipality").isNotNull()).select("parcel_id")
     return staged.join(filled, "parcel_id", "left_anti").select("page_id", "parcel_id", *P.SITE_STORED)
 
@@ -180,7 +179,7 @@ def history_rows(parts: DataFrame) -> DataFrame:
 def load_history(spark: SparkSession, parts: DataFrame, stored_parcels: DataFrame, stored_sales: DataFrame,
                  out_dir: str, load_ts=DEFAULT_LOAD_TS) -> LD.SalesLoad:
     """Add owner history of parsed site pages to the fact under the sales rules."""
-    rows = history_rows(parts).join(stored_parcels.select("parcel_id"), "parcel_id", "left_semi")
+    rows = LD.write(history_rows(parts).join(stored_parcels.select("parcel_id"), "parcel_id", "left_semi"), f"{out_dir}/history_rows")
     LD.write(rows.select("parcel_id", F.col("owner_name").alias("owner"), F.col("sales_date").alias("sale_date"),
                          F.col("sales_amount").alias("sale_price")), f"{out_dir}/stg_sale_history")
     return LD.load_sales(spark, rows, stored_parcels, stored_sales, load_ts, f"{out_dir}/history",
@@ -218,9 +217,9 @@ def site_details_load(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_T
     out = run_dir(spark, "site")
     work = site_work_list(t.stored_parcels)
     parts = LD.write(P.parse_pages(chosen_pages(t.captured_pages, "site", work)), f"{out}/page_parts")
-    site = LD.write(P.site_columns(P.site_block_fields(parts)), f"{out}/stg_site")
+    site = LD.write(P.site_columns(P.site_block_fields(parts)), f"{out}/site_rows")
     load_history(spark, parts, t.stored_parcels, t.stored_sales, out, load_ts)
     dim = LD.write(enrich_parcels(t.stored_parcels, site, load_ts), f"{out}/dim_parcel")
     filled = dim.where(F.col("municipality").isNotNull()).select("parcel_id")
-    LD.write(site.join(filled, "parcel_id", "left_anti"), f"{out}/stg_site_pending")
+    LD.write(site.join(filled, "parcel_id", "left_anti"), f"{out}/stg_site")
     return dim

@@ -9,7 +9,7 @@ from ..functions import cleaning as C
 from ..operators import pages as P
 from ..operators.components import link_components
 from ..operators.loads import write
-from ..session import run_dir
+from ..session import run_dir, spread
 from ..sources.tables import Tables
 
 # Words that mark how a party holds title rather than who it is; they are
@@ -20,7 +20,6 @@ HOLDING_WORDS = [
 ]
 # Words that tell relatives of one name apart; never cut to an initial.
 GENERATIONS = ["JR", "SR", "II", "III", "IV"]
-MAX_ABBREVIATED = 4
 
 
 def owner_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +46,10 @@ def owner_parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _name_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+def _name_occurrences(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    history, _ = P.owner_history_rows(P.parse_pages(P.pages_of(t.captured_pages, "site")))
+    parts = write(P.parse_pages(spread(P.pages_of(t.captured_pages, "site"))), f"{out_dir}/page_parts")
+    history, _ = P.owner_history_rows(parts)
     names = (
         t.stored_sales.select(F.lit("stored_sales").alias("source"), "owner_name")
         .unionByName(t.sale_extracts.select(F.lit("sale_extracts").alias("source"), "owner_name"))
@@ -75,26 +75,25 @@ def name_keys(names: DataFrame) -> DataFrame:
     base = names.select("owner_key", words.alias("w")).where(F.size("w") > 0)
     surname, rest = F.col("w")[0], F.slice("w", F.lit(2), F.size("w"))
     strict = base.select("owner_key", F.concat(F.lit("S:"), F.array_join(F.array_sort("w"), " ")).alias("key"))
-    abbreviated = F.exists(rest, lambda x: F.length(x) == 1)
-    # Full names emit every form with some given names cut to initials (at
-    # most 2^4 forms); an abbreviated name emits its own form.
-    given = F.slice(rest, 1, MAX_ABBREVIATED)
-    forms = F.transform(
-        F.sequence(F.lit(0), F.pow(F.lit(2), F.size(given)).cast("int") - 1),
-        lambda mask: F.array_join(F.concat(F.array(surname), F.transform(
-            given, lambda x, j: F.when(
-                (F.floor(mask / F.pow(F.lit(2), j)) % 2 == 1) & ~x.isin(GENERATIONS), F.substring(x, 1, 1)).otherwise(x)
-        ), F.slice(rest, F.lit(MAX_ABBREVIATED + 1), F.size(rest))), " "),
+    # Names that could agree have the same surname and initials.  A full name
+    # is cut only in the ways in which such a name is cut somewhere.
+    def initial(word):
+        return F.when(word.isin(GENERATIONS), word).otherwise(F.substring(word, 1, 1))
+
+    given = base.where(F.size(rest) > 0).select(
+        "owner_key", surname.alias("surname"), rest.alias("rest"),
+        F.concat_ws(" ", surname, F.transform(rest, initial)).alias("initials"),
+        F.transform(rest, lambda x: F.length(x) == 1).alias("cut"),
     )
-    own = F.array_join(F.col("w"), " ")
-    inits = base.where(F.size(rest) > 0).select(
-        "owner_key", abbreviated.alias("abbrev"),
-        F.explode(F.when(abbreviated, F.array(own)).otherwise(forms)).alias("form"),
-    ).select("owner_key", "abbrev", F.concat(F.lit("I:"), F.col("form")).alias("key"))
-    full_per_key = inits.where(~F.col("abbrev")).groupBy("key").agg(F.count_distinct("owner_key").alias("full_names"))
-    abbrev_keys = inits.where(F.col("abbrev")).select("key").distinct()
-    usable = full_per_key.where(F.col("full_names") == 1).join(abbrev_keys, "key", "left_semi").select("key")
-    return strict.unionByName(inits.join(usable, "key", "left_semi").select("owner_key", "key"))
+    abbreviated = F.exists("cut", lambda c: c)
+    short = given.where(abbreviated)
+    full = given.where(~abbreviated).drop("cut").join(short.select("initials", "cut").distinct(), "initials")
+    form = F.concat_ws(" ", "surname", F.zip_with("rest", "cut", lambda x, c: F.when(c, F.substring(x, 1, 1)).otherwise(x)))
+    short = short.select("owner_key", F.concat(F.lit("I:"), form).alias("key"))
+    full = full.select("owner_key", F.concat(F.lit("I:"), form).alias("key"))
+    usable = full.groupBy("key").agg(F.count_distinct("owner_key").alias("full_names")).where(F.col("full_names") == 1).join(
+        short, "key", "left_semi").select("key")
+    return strict.unionByName(short.unionByName(full).join(usable, "key", "left_semi"))
 
 
 def owner_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def owner_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     spelling, and how many distinct keys the entity holds.
     """
     out = run_dir(spark, "owner-names")
-    occ = write(_name_occurrences(spark, data_dir), f"{out}/occurrences")
+    occ = write(_name_occurrences(spark, data_dir, out), f"{out}/occurrences")
     keyed = write(occ.select("owner_name").distinct().withColumn("owner_key", C.owner_key("owner_name")).where(
         F.col("owner_key").isNotNull()), f"{out}/keys")
     keys = name_keys(keyed.select("owner_key").distinct())

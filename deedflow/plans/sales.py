@@ -191,11 +191,14 @@ def fact_sales_load(spark: SparkSession, data_dir: str, batch_id: str | None = N
     return run_sales_load(spark, data_dir, load_ts, rows=rows, label="fact-load").new_sales
 
 
-def amount_errors_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Truncated-amount rows copied unchanged to the quarantine, replacing each batch."""
+def amount_errors_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Truncated-amount rows copied unchanged to the quarantine, replacing each batch.
+
+    Loads into the same ``out_dir`` build on each other; the default is a fresh folder.
+    """
     rows = Tables(spark, data_dir).sale_extracts
-    path = f"{run_dir(spark, 'quarantine')}/sales_amount_errors"
-    return LD.replace_batches(LD.quarantine_rows(rows), path).select(*LD.QUARANTINE_COLUMNS)
+    path = f"{out_dir or run_dir(spark, 'quarantine')}/sales_amount_errors"
+    return LD.replace_batches(LD.quarantine_rows(rows), path, loaded=rows).select(*LD.QUARANTINE_COLUMNS)
 
 
 def parcel_clean_sales(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:

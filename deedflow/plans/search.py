@@ -94,6 +94,7 @@ def year_backfill_load(spark: SparkSession, data_dir: str, year_start: int | Non
     """The dimension after backfilling a year range in one job; newer slices win parcel attributes."""
     t = Tables(spark, data_dir)
     year_start, year_end = _year_range(t.sale_extracts, year_start, year_end)
-    rows = slice_rows(t.sale_extracts, year_start, year_end).drop("_year", "_letter")
-    load = LD.load_sales(spark, rows, t.stored_parcels, t.stored_sales, load_ts, run_dir(spark, "backfill"), batch_seq="slice_no")
+    out = run_dir(spark, "backfill")
+    rows = LD.write(slice_rows(t.sale_extracts, year_start, year_end).drop("_year", "_letter"), f"{out}/sliced_rows")
+    load = LD.load_sales(spark, rows, t.stored_parcels, t.stored_sales, load_ts, out, batch_seq="slice_no")
     return load.dim

@@ -139,3 +139,13 @@ def test_replacing_a_batch_keeps_the_others(spark):
     LD.replace_batches(spark.createDataFrame([("a", "3,...")], schema), path)
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("batch_id", "sales_amount").collect())
     assert got == [("a", "3,..."), ("b", "2,...")]
+
+
+def test_a_reloaded_batch_without_rows_loses_its_old_ones(spark):
+    path = f"{run_dir(spark, 'replace-test')}/sales_amount_errors"
+    schema = "batch_id string, sales_amount string"
+    first = spark.createDataFrame([("a", "1,..."), ("b", "2,...")], schema)
+    LD.replace_batches(first, path, loaded=first)
+    got = LD.replace_batches(first.limit(0), path, loaded=first.where("batch_id = 'a'"))
+    assert [tuple(r) for r in got.collect()] == [("b", "2,...")]
+    assert [tuple(r) for r in LD.replace_batches(first.where("batch_id = 'a'"), path, loaded=first).collect()] == [("a", "1,...")]

@@ -14,3 +14,10 @@ def test_name_keys_link_spellings_but_not_generations(spark):
         holders[r.key].add(r.owner_key)
     linked = {frozenset(h) for h in holders.values() if len(h) > 1}
     assert linked == {frozenset({"SMITH JOHN", "JOHN SMITH", "SMITH JOHN TRUSTEE"}), frozenset({"DOE MARY ANN", "DOE MARY A"})}
+
+
+def test_any_number_of_given_names_may_be_cut(spark):
+    names = ["ROSS ANNA BELLA CLARA DORA ELLA FAY", "ROSS A B C D E F", "ROSS ANNA B CLARA D ELLA F", "ROSS ANNA B CLARA D EVE F",
+             "LANE KIM PAT", "LANE KIM POL", "LANE KIM P"]
+    keys = name_keys(spark.createDataFrame([(n,) for n in names], "owner_key string")).where("key like 'I:%'")
+    assert {r.owner_key for r in keys.collect()} == set(names[:3])

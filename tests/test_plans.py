@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators import loads as LD
 from deedflow.operators.staging import stage_sales
-from deedflow.plans import analytics, details, quality
+from deedflow.plans import analytics, details, layout, pages, quality
 from deedflow.session import run_dir
 from deedflow.sources.tables import Tables
 
@@ -60,3 +60,12 @@ def test_scans_read_only_needed_columns(spark, tables, data_root):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "stored_sales" in line:
             assert "owner_name" not in line.split("ReadSchema:")[-1]
+
+
+@pytest.mark.parametrize("job", [
+    pages.page_cells, pages.result_rows, pages.result_count_audit, pages.label_value_pairs, pages.residential_columns,
+    pages.residential_placeholder, pages.site_block_fields, pages.owner_history_rows, details.staging_prune,
+    layout.site_page_layout_change,
+])
+def test_pages_are_parsed_at_most_once(spark, data_root, job):
+    assert _plan(job(spark, f"{data_root}/sf0.001")).count("MapInArrow") <= 1
