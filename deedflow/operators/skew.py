@@ -3,8 +3,8 @@
 A sort-merge join sends every row of a key to one task, so a parcel holding a
 third of all sales becomes one straggler.  Here the big side's rows are
 counted per key (combined map-side); a key is hot when it holds more than
-``max(min_rows, share * total)`` rows, so there are at most ``1 / share`` hot
-keys.  Rows of hot keys join a broadcast copy of the dimension rows of those
+``share`` of the rows, so there are fewer than ``1 / share`` hot keys at any
+size.  Rows of hot keys join a broadcast copy of the dimension rows of those
 keys (a bounded size, since the dimension has one row per key); all other
 rows take the ordinary shuffle join.  Without hot keys it is a plain join.
 """
@@ -16,32 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SHARE = 1e-4
-DEFAULT_MIN_ROWS = 1_000_000
+DEFAULT_SHARE = 1e-3
 
 
-def hot_keys(big: DataFrame, on: Sequence[str], share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
-    """Keys of ``big`` holding more than max(min_rows, share * rows) rows (at most 1/share keys).
+def hot_keys(big: DataFrame, on: Sequence[str], share: float = DEFAULT_SHARE) -> DataFrame:
+    """Keys of ``big`` holding more than ``share`` of its rows (fewer than 1/share keys).
 
-    One aggregation: per-key counts are combined map-side, then the total and
-    the keys above ``min_rows`` (at most rows / min_rows of them) come back in
-    one row; the share test runs on that short list.
+    One aggregation counts the rows per key and in total.  The total is the
+    largest count and the hot keys are the next ones, so no more than 1/share
+    further rows need to be looked at.
     """
-    counts = big.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    row = counts.agg(
-        F.sum("_n").alias("total"),
-        F.collect_list(F.when(F.col("_n") > min_rows, F.struct(*on, "_n"))).alias("cands"),
-    ).first()
-    total = row["total"] or 0
-    threshold = max(min_rows, int(share * total))
-    keys = [tuple(c[k] for k in on) for c in row["cands"] if c["_n"] > threshold]
-    schema = big.select(*on).schema
-    return big.sparkSession.createDataFrame(keys, schema)
+    counts = big.select(F.struct(*on).alias("_key")).rollup("_key").agg(F.count(F.lit(1)).alias("_n"), F.grouping("_key").alias("_total"))
+    largest = counts.orderBy(F.desc("_n"), F.desc("_total")).limit(int(1 / share) + 1).collect()
+    keys = [tuple(row["_key"]) for row in largest if not row["_total"] and row["_n"] > share * largest[0]["_n"]]
+    return big.sparkSession.createDataFrame(keys, big.select(*on).schema)
 
 
 def join_dimension(big: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "inner",
-                   share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS,
-                   hot: DataFrame | None = None) -> DataFrame:
+                   share: float = DEFAULT_SHARE, hot: DataFrame | None = None) -> DataFrame:
     """``big.join(dim, on, how)`` for a ``dim`` with one row per key, split around hot keys.
 
     ``hot`` may be given when hot keys are cheaper to find elsewhere (for
@@ -51,7 +43,7 @@ def join_dimension(big: DataFrame, dim: DataFrame, on: Sequence[str] | str, how:
     if how not in ("inner", "left"):
         raise ValueError("join_dimension supports inner and left joins")
     if hot is None:
-        hot = hot_keys(big, on, share, min_rows)
+        hot = hot_keys(big, on, share)
     if hot.isEmpty():
         return big.join(dim, on, how)
     hot = F.broadcast(hot)

@@ -75,9 +75,10 @@ def test_join_dimension_with_a_hot_key_equals_plain_join(spark):
     rows = [(1 if i % 3 else i % 50, i) for i in range(3000)] + [(None, -1)]
     big = spark.createDataFrame(rows, "k int, v int")
     dim = spark.createDataFrame([(k, f"d{k}") for k in range(0, 40)], "k int, name string")
-    assert [r.k for r in hot_keys(big, ["k"], share=0.1, min_rows=10).collect()] == [1]
+    assert [r.k for r in hot_keys(big, ["k"], share=0.1).collect()] == [1]
+    assert hot_keys(big.limit(0), ["k"]).isEmpty()
     for how in ("inner", "left"):
-        got = join_dimension(big, dim, "k", how, share=0.1, min_rows=10)
+        got = join_dimension(big, dim, "k", how, share=0.1)
         want = big.join(dim, "k", how)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
