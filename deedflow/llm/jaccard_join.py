@@ -168,12 +168,9 @@ def whole_sets(texts: DataFrame) -> DataFrame:
 def _link_block(group: pd.DataFrame) -> pd.DataFrame:
     """Links between the rows of one pair of blocks, at most one per document.
 
-    A class may come several times, once per copy of its text.
-
     Overlap counts are summed over blocks of shingles (columns); a pair whose
     count cannot reach its bound with the shingles still to come is dropped.
     """
-    group = group.drop_duplicates("set_key")
     while True:  # leave out sets with too many shingles that no other holds
         sets = [np.frombuffer(b, dtype=np.int64) for b in group["shingles"]]
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -250,7 +247,8 @@ def similar_sets(docs: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
     chosen = rows.join(classes, F.col("set_key") == F.col("_class")).groupBy("set_key").agg(F.min("text_key").alias("wanted"))
     chosen = write(chosen.select("wanted"), f"{out_dir}/chosen")
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    sets = whole_sets(texts.join(_small(chosen), F.col("text_key") == F.col("wanted")))
+    # Exact copies are combined where they are read, so none reaches a group.
+    sets = whole_sets(texts.join(_small(chosen), F.col("text_key") == F.col("wanted")).select("text").distinct())
     sets = write(sets, f"{out_dir}/sets")
 
     # The whole sets are known now, and so is how many of their shingles any other set holds.

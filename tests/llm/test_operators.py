@@ -54,6 +54,14 @@ def test_one_document_of_each_group_stays(spark, docs, documents):
     assert Counter(r.doc_id for r in kept.where("doc_id is not null").collect()) == want
 
 
+def test_exact_copies_are_compared_once(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    copies = spark.range(0, 200, 1, 8).selectExpr("id AS doc_id", f"IF(id = 7, '{text} more', '{text}') AS text")
+    out = run_dir(spark, "t")
+    assert rows_of(jaccard_join.near_duplicates(copies, out), "component_id") == {(0,): 200}
+    assert spark.read.parquet(f"{out}/sets").count() == 2
+
+
 def test_contamination(spark, docs, documents):
     items = [(1, " ".join(documents[8][1].split()[:30])), (2, documents[9][1]), (3, "one"), (4, None), (5, "unseen words only")]
     got = decontamination.with_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), run_dir(spark, "t"))
