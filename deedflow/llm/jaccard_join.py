@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         words, counts = token_hashes(LOWER_BYTE[data], offsets, WORD_CLASS)
         runs = np.zeros(len(words), dtype=np.uint64)
         for k, weight in enumerate(weights):
-            runs[:len(words) - k] += words[k:] * weight
+            runs[:max(len(words) - k, 0)] += words[k:] * weight
         runs = mix(runs)
         first = 0
         for n in counts:

@@ -62,6 +62,12 @@ def test_exact_copies_are_compared_once(spark):
     assert spark.read.parquet(f"{out}/sets").count() == 2
 
 
+@pytest.mark.parametrize("text", ["two words", "three short words"])
+def test_short_text_alone(spark, text):
+    alone = spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)
+    assert rows_of(jaccard_join.near_duplicates(alone, run_dir(spark, "t")), "doc_id", "n_shingles", "component_id") == {(1, 1, 1): 1}
+
+
 def test_contamination(spark, docs, documents):
     items = [(1, " ".join(documents[8][1].split()[:30])), (2, documents[9][1]), (3, "one"), (4, None), (5, "unseen words only")]
     got = decontamination.with_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), run_dir(spark, "t"))
