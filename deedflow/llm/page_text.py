@@ -7,8 +7,8 @@ group, and a text that differs between pages is a slot.  Elements are aligned
 by a hash of their path, so pages merge in any order through plain sums,
 minimums and maximums, and a host of any size is combined before the shuffle.
 
-The slots that hold the article are then picked per host, and every page is
-read through its host's slots.
+Texts that different pages of a host share are then left out of its pages, or
+only the elements marked as articles are read.
 """
 
 from __future__ import annotations
@@ -47,10 +47,10 @@ FURNITURE = re.compile(
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+(?:>|\Z)|</?[a-zA-Z][^>]*+(?:>|\Z)", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 WRAPPER_SCHEMA = ("host string, path long, parent long, name string, article boolean, apart boolean, pages long, repeats boolean, "
-                  "chars long, text_low long, text_high long")
+                  "chars long, text_low long, text_high long, page_low long, page_high long, url_low long, url_high long")
 
 
 def blocks(page: str) -> Iterator[tuple[tuple, str | None]]:
@@ -97,7 +97,9 @@ def blocks(page: str) -> Iterator[tuple[tuple, str | None]]:
                 close(other)
         if name == "hr":
             continue
-        marks = " ".join(filter(None, (a or b or c for a, b, c in NAMED.findall(token[4] or ""))))
+        # Numbers in an id tell pages apart (post-123), not elements.
+        marks = " ".join(filter(None, (re.sub(r"\d+", "0", a or b or c) if kind.lower() == "id" else a or b or c
+                                       for kind, a, b, c in NAMED.findall(token[4] or ""))))
         _, _, _, article, apart = parent = stack[-1]
         label = f"{name}.{marks}" if marks else name
         apart = apart or name in APART or (name == "header" and not article) or (
@@ -116,21 +118,24 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Wrapper rows of all pages of a partition, one per host and element."""
     for batch in batches:
         merged: dict = {}
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            here: dict = {}
+        for host, url, page in zip(*(batch.column(c).to_pylist() for c in ("host", "url", "html"))):
+            here, whole, address = {}, 0, crc32((url or "").encode("utf-8", "surrogatepass"))
             for element, text in blocks(page or ""):
                 row = here.setdefault(element[0], [element, 0, 0, 0])
                 if text is None:
                     row[1] += 1
                 else:
                     row[2] += len(text)
-                    row[3] = crc32(text.encode("utf-8", "surrogatepass"), row[3])
+                    data = text.encode("utf-8", "surrogatepass")
+                    row[3], whole = crc32(data, row[3]), crc32(data, whole)
             for path, (element, times, chars, key) in here.items():
-                row = merged.setdefault((host, path), [*element[1:], 0, False, 0, key, key])
+                row = merged.setdefault((host, path), [*element[1:], 0, False, 0, key, key, whole, whole, address, address])
                 row[4] += 1
                 row[5] |= times > 1
                 row[6] += chars
                 row[7], row[8] = min(row[7], key), max(row[8], key)
+                row[9], row[10] = min(row[9], whole), max(row[10], whole)
+                row[11], row[12] = min(row[11], address), max(row[12], address)
         rows = [(*key, *row) for key, row in merged.items()]
         schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}[c.split()[1]])
                             for c in WRAPPER_SCHEMA.split(", ")])
@@ -142,37 +147,42 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host and element of its wrapper.
 
     ``repeats`` marks repeated groups, ``optional`` elements that some pages
-    with the parent lack, and ``slot`` texts that differ between pages.
+    with the parent lack, ``slot`` texts that differ between pages, and
+    ``fixed`` texts that are the same on different pages.  Captures of one url
+    and pages with the same text throughout count as one page.
     """
-    rows = pages.select(url_host("url").alias("host"), "html").mapInArrow(_align, WRAPPER_SCHEMA)
+    rows = pages.select(url_host("url").alias("host"), "url", "html").mapInArrow(_align, WRAPPER_SCHEMA)
     merged = rows.groupBy("host", "path").agg(
         F.first("parent").alias("parent"), F.first("name").alias("name"), F.first("article").alias("article"), F.first("apart").alias("apart"),
         F.sum("pages").alias("pages"), F.max("repeats").alias("repeats"), F.sum("chars").alias("chars"),
-        (F.min("text_low") != F.max("text_high")).alias("slot"))
+        (F.min("text_low") != F.max("text_high")).alias("slot"),
+        ((F.min("page_low") != F.max("page_high")) & (F.min("url_low") != F.max("url_high"))).alias("several"),
+    ).withColumn("fixed", F.col("several") & ~F.col("slot")).drop("several")
     parents = merged.select("host", F.col("path").alias("parent"), F.col("pages").alias("parent_pages"))
     return merged.join(parents, ["host", "parent"], "left").withColumn("optional", F.coalesce(F.col("pages") < F.col("parent_pages"), F.lit(False)))
 
 
-def article_slots(wrappers: DataFrame) -> DataFrame:
-    """(host, slots): the elements of each host's wrapper whose text is the article.
+def reading_rules(wrappers: DataFrame) -> DataFrame:
+    """(host, marked, fixed): how the pages of each host are read.
 
-    Where a host marks its articles and they hold at least half of the text
-    outside page furniture, their elements are taken.  Otherwise all elements
-    outside furniture are, but for texts that are the same on every page, unless
-    no text of the host differs (a single page, or copies of one).
+    A host is ``marked`` if its article elements hold at least half of the text
+    outside page furniture.  ``fixed`` are the elements to leave out elsewhere;
+    there are none if no text of the host differs (a single page, or copies of one).
     """
     texts = wrappers.where("chars > 0 and not apart")
     per_host = texts.groupBy("host").agg(
         F.coalesce(2 * F.sum(F.when(F.col("article"), F.col("chars"))) >= F.sum("chars"), F.lit(False)).alias("marked"),
         F.max("slot").alias("any_slot"),
-        F.collect_list(F.struct("path", "article", "slot")).alias("elements"))
-    chosen = F.filter("elements", lambda e: F.when(F.col("marked"), e["article"]).otherwise(e["slot"] | ~F.col("any_slot")))
-    return per_host.select("host", F.transform(chosen, lambda e: e["path"]).alias("slots"))
+        F.collect_list(F.when(F.col("fixed"), F.col("path"))).alias("fixed"))
+    return per_host.select("host", "marked", F.when(F.col("any_slot"), F.col("fixed")).alias("fixed"))
 
 
-def read_slots(page: str | None, slots: set[int]) -> str:
-    """Text blocks of a page that lie in the given elements, one per line."""
-    return "\n".join(text for element, text in blocks(page or "") if text is not None and element[0] in slots)
+def read_article(page: str | None, marked: bool | None, fixed: set[int]) -> str:
+    """Text blocks of a page's article, one per line."""
+    texts = [(element, text) for element, text in blocks(page or "") if text is not None and not element[4]]
+    if marked:
+        return "\n".join(text for element, text in texts if element[3])
+    return "\n".join(text for element, text in texts if element[0] not in fixed)
 
 
 def extract_pages(pages: DataFrame, out_dir: str) -> DataFrame:
@@ -182,14 +192,15 @@ def extract_pages(pages: DataFrame, out_dir: str) -> DataFrame:
     nothing but furniture, gives an empty text.  Repeated pages each get a row;
     other columns are not read.
     """
-    slots = write(article_slots(infer_wrappers(pages)), f"{out_dir}/slots").withColumnRenamed("host", "_host")
+    rules = write(reading_rules(infer_wrappers(pages)), f"{out_dir}/rules").withColumnRenamed("host", "_host")
 
     @F.arrow_udf("string")
-    def article(html_pages: pa.Array, page_slots: pa.Array) -> pa.Array:
-        return pa.array([read_slots(p, set(s or ())) for p, s in zip(html_pages.to_pylist(), page_slots.to_pylist())], pa.string())
+    def article(html_pages: pa.Array, marked: pa.Array, fixed: pa.Array) -> pa.Array:
+        rows = zip(html_pages.to_pylist(), marked.to_pylist(), fixed.to_pylist())
+        return pa.array([read_article(p, m, set(f or ())) for p, m, f in rows], pa.string())
 
-    return pages.select("page_id", "url", "html").join(slots, url_host("url") == F.col("_host"), "left").select(
-        "page_id", "url", article("html", "slots").alias("text")
+    return pages.select("page_id", "url", "html").join(rules, url_host("url") == F.col("_host"), "left").select(
+        "page_id", "url", article("html", "marked", "fixed").alias("text")
     ).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -157,6 +157,16 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in page_text.extract_pages(pages, run_dir(spark, "t")).collect()} == {1: want, 2: "", 3: want, 4: ""}
 
 
+def test_pages_without_article_elements(spark):
+    """Made-up pages, one of them captured on two days: what one page alone holds is text, what different pages share is not."""
+    page = "<div class='top'>Site name</div><div class='date'>day {}</div><div {}><p>Story {}</p></div>"
+    captures = [(1, 1, "id='post-1'"), (2, 2, "id='post-2'"), (3, 3, "class='special'"), (3, 4, "class='special'")]
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(day, mark, i)) for i, day, mark in captures],
+                                  "page_id long, url string, html string")
+    got = rows_of(page_text.extract_pages(pages, run_dir(spark, "t")), "page_id", "text")
+    assert got == {(1, "day 1\nStory 1"): 1, (2, "day 2\nStory 2"): 1, (3, "day 3\nStory 3"): 1, (3, "day 4\nStory 3"): 1}
+
+
 def test_selection_leaves_out_unlike_documents(spark):
     """Made-up prose and junk: held-out prose passes, junk does not."""
     rng = random.Random(3)
