@@ -178,11 +178,13 @@ def reading_rules(wrappers: DataFrame) -> DataFrame:
 
 
 def read_article(page: str | None, marked: bool | None, fixed: set[int]) -> str:
-    """Text blocks of a page's article, one per line."""
+    """Text blocks of a page's article, one per line.
+
+    A page without text in article elements is read as on a host that marks none.
+    """
     texts = [(element, text) for element, text in blocks(page or "") if text is not None and not element[4]]
-    if marked:
-        return "\n".join(text for element, text in texts if element[3])
-    return "\n".join(text for element, text in texts if element[0] not in fixed)
+    inside = [text for element, text in texts if element[3]] if marked else []
+    return "\n".join(inside or [text for element, text in texts if element[0] not in fixed])
 
 
 def extract_pages(pages: DataFrame, out_dir: str) -> DataFrame:

@@ -167,6 +167,15 @@ def test_pages_without_article_elements(spark):
     assert got == {(1, "day 1\nStory 1"): 1, (2, "day 2\nStory 2"): 1, (3, "day 3\nStory 3"): 1, (3, "day 4\nStory 3"): 1}
 
 
+def test_page_without_article_on_a_host_with_articles(spark):
+    """Made-up pages."""
+    page = "<div class='top'>Site name</div><{0}><p>Long enough story {1}</p></{0}>"
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format("div" if i == 3 else "article", i)) for i in range(4)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(pages, run_dir(spark, "t")).collect()}
+    assert got == {i: f"Long enough story {i}" for i in range(4)}
+
+
 def test_selection_leaves_out_unlike_documents(spark):
     """Made-up prose and junk: held-out prose passes, junk does not."""
     rng = random.Random(3)
