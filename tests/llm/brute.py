@@ -83,3 +83,62 @@ def personal_data(text):
                     "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]:
                 spans.append((kind, m.start(), m.end()))
     return spans
+
+
+def alignments(rows, encode_a, encode_b):
+    """Measures of rows [(doc_id, text)]; the encoders give [(id, bytes)] of a text read after a space."""
+    groups = {}
+    for doc_id, text in rows:
+        a, b = encode_a(text or ""), encode_b(text or "")
+        whole = (" " + (text or "")).encode()
+        if not text or b"".join(t for _, t in a) != whole or b"".join(t for _, t in b) != whole:
+            groups[doc_id] = []
+            continue
+        found, left, right, at, i, j = [], [], [], 0, 0, 0
+        while i < len(a) or j < len(b):
+            if at <= 0:
+                left.append(a[i][0])
+                at += len(a[i][1])
+                i += 1
+            else:
+                right.append(b[j][0])
+                at -= len(b[j][1])
+                j += 1
+            if at == 0:
+                found.append((left, right))
+                left, right = [], []
+        groups[doc_id] = found
+    links = {d: [(x, y) for left, right in found for x in left for y in right] for d, found in groups.items()}
+    held = Counter(pair for found in links.values() for pair in set(found))
+    most = {}
+    for (x, _), n in held.items():
+        most[x] = max(n, most.get(x, 0))
+    for d, found in groups.items():
+        text = ";".join(f"{','.join(map(str, left))}|{','.join(map(str, right))}" for left, right in found)
+        yield (d, sum(len(x) for x, _ in found), sum(len(y) for _, y in found), len(found), len(links[d]),
+               sum(held[p] == most[p[0]] for p in links[d]), sum(held[p] for p in links[d]),
+               hashlib.sha256(text.encode()).hexdigest() if found else "")
+
+
+def source_divergence(rows, min_documents=30, top=50):
+    """Rows (lang, source, part, item, value, rank) for rows [(lang, source, text)]."""
+    used, held = {}, {}
+    for lang, source, text in rows:
+        lang, source = lang or "", source or ""
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
+        used.setdefault(lang, {}).setdefault(source, Counter()).update(terms)
+        held.setdefault(lang, Counter()).update(set(terms))
+    for lang, sources in used.items():
+        kept = [t for t, n in held[lang].items() if n >= min_documents]
+
+        def shares(counts):
+            total = sum(counts[t] for t in kept) + 5 * len(kept)
+            return {t: 1 + 10**9 * (counts[t] + 5) // total for t in kept}
+
+        usual, of = shares(sum(sources.values(), Counter())), {s: shares(c) for s, c in sources.items()}
+        for s in sources:
+            pairs = [(sum(abs(of[s][t] - of[o][t]) for t in kept), o) for o in sources if o != s]
+            terms = [(of[s][t] - usual[t], t) for t in kept if sources[s][t] and of[s][t] > usual[t]]
+            for part, found, limit in (("pair", pairs, None), ("term", terms, top)):
+                for rank, (value, item) in enumerate(sorted(found, key=lambda x: (-x[0], x[1].encode()))[:limit], 1):
+                    yield lang, s, part, item, value, rank
