@@ -15,7 +15,8 @@ Rules (shared by extract, CSV, result-page, backfill and history loads):
   wins, so an earlier batch always beats a later one.
 * Truncated amounts ('...') go to the quarantine, unchanged, with their batch;
   loading a batch again replaces that batch's quarantine rows.
-* Every row that is not loaded is written to ``rejects`` with its reason.
+* Every other row that is neither loaded nor a duplicate is written to
+  ``rejects`` with its reason, so loading a batch again changes nothing.
 
 Winners are chosen with partial ``min(struct)`` aggregates, so hot parcels
 and groups of copies are combined map-side; per-row outcomes are resolved by a
@@ -144,45 +145,46 @@ class SalesLoad:
     rejects: DataFrame
 
 
-BATCH_BUCKETS = 64
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", loaded: DataFrame | None = None,
-                    buckets: int = BATCH_BUCKETS) -> DataFrame:
-    """Write ``rows`` so that every loaded batch replaces its earlier rows at ``path``.
+def write_batches(rows: DataFrame, path: str, key: str = "batch_id", loaded: DataFrame | None = None) -> DataFrame:
+    """Add ``rows`` to the table at ``path`` as its newest load, and return them.
 
     ``loaded`` holds the key of each batch of this load (by default those of
-    ``rows``); a batch that now has no rows loses its earlier ones.
+    ``rows``).  The list of batches is written last and puts the load into
+    effect, so a load that stops half-way changes nothing and is replaced by
+    the next one.
+    """
+    spark, load = rows.sparkSession, 0
+    if path_exists(spark, f"{path}/batches"):
+        load = spark.read.parquet(f"{path}/batches").agg(F.max("load")).first()[0] + 1
+    rows = write(rows, f"{path}/rows/load={load}")
+    write((rows if loaded is None else loaded).select(key).distinct().coalesce(1), f"{path}/batches/load={load}")
+    return rows
+
+
+def latest_batches(spark: SparkSession, path: str, schema, key: str = "batch_id") -> DataFrame:
+    """The rows at ``path``, each batch as its newest load left it."""
+    batches = spark.read.parquet(f"{path}/batches").groupBy(key).agg(F.max("load").alias("load"))
+    rows = spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(f"{path}/rows")
+    return rows.join(batches, [key, "load"], "left_semi").select(*schema.fieldNames())
+
+
+def replace_batches(rows: DataFrame, path: str, key: str = "batch_id", loaded: DataFrame | None = None) -> DataFrame:
+    """Write ``rows`` so that every loaded batch replaces its earlier rows at ``path``; returns the whole table.
 
-    Rows live in hash buckets of the batch key (not one folder per batch, which
-    would mean millions of tiny folders).  Only the buckets holding a loaded
-    batch are rewritten: their other batches are kept, the loaded batches'
-    old rows dropped.  The merged buckets are staged first, so the table is
-    never read and overwritten by the same job.
+    A batch that now has no rows loses its earlier ones.  Nothing is rewritten:
+    a load adds its own files, and earlier rows of its batches are left out
+    when reading.
     """
-    spark = rows.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    tagged, emptied = rows.withColumn("_bucket", bucket), []
-    if _exists(spark, path):
-        loaded = (rows if loaded is None else loaded).select(key).distinct()
-        touched = loaded.select(bucket.alias("_bucket")).distinct()
-        old = spark.read.schema(tagged.schema).parquet(path)
-        kept = old.join(touched, "_bucket", "left_semi").join(loaded, key, "left_anti")
-        tagged = write(kept.unionByName(tagged), f"{path}_staging")
-        emptied = old.select("_bucket").distinct().join(touched, "_bucket", "left_semi").join(tagged, "_bucket", "left_anti").collect()
-    # One task per bucket, so each bucket folder gets one file per write.
-    (tagged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(path))
-    # A bucket without rows is not overwritten by the write above.
-    for row in emptied:
-        tagged.limit(0).drop("_bucket").write.mode("overwrite").parquet(f"{path}/_bucket={row['_bucket']}")
-    return spark.read.schema(tagged.schema).parquet(path).drop("_bucket")
+    schema = rows.schema
+    written = write_batches(rows, path, key, loaded)
+    first = written.sparkSession.read.parquet(f"{path}/batches").agg(F.max("load")).first()[0] == 0
+    return written if first else latest_batches(rows.sparkSession, path, schema, key)
 
 
 def write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -206,21 +208,27 @@ def load_sales(
     buckets=DEFAULT_ID_BUCKETS,
     create_parcels: bool = True,
     key_cols=("parcel_id", "tax_map_id"),
+    keep_dir: str | None = None,
+    batches: DataFrame | None = None,
 ) -> SalesLoad:
     """Load captured sales rows onto the stored dimension and fact.
 
     ``rows`` carries ``batch_id``, the seven extract fields and the
-    ``batch_seq`` column.  Written under ``out_dir``: ``staged_sales``
-    (rows with a stable ``row_uid``), ``dim_parcel`` and ``fact_sales``
-    (the rows this load adds), ``sales_amount_errors`` (each batch replacing
-    its earlier rows) and ``rejects``.  The returned dimension and fact
-    are the stored rows plus the added ones.  With ``create_parcels`` off,
+    ``batch_seq`` column.  Written under ``out_dir``: ``dim_parcel`` and
+    ``fact_sales`` (the rows this load adds).  Written under ``keep_dir``, by
+    default the same folder, each batch replacing its earlier rows:
+    ``sales_upload`` (staged rows with a stable ``row_uid``),
+    ``sales_amount_errors`` and ``rejects``.  ``batches`` names the batches if
+    some may have no rows.  The returned dimension and fact are the stored rows
+    plus the added ones.  With ``create_parcels`` off,
     sales resolve only to stored parcels (used for owner history).
     """
-    staged = write(
+    keep_dir = keep_dir or out_dir
+    staged = write_batches(
         stage_sales(rows, batch_seq, key_cols).withColumn("row_uid", F.monotonically_increasing_id()),
-        f"{out_dir}/staged_sales",
+        f"{keep_dir}/sales_upload", loaded=batches,
     )
+    batches = staged if batches is None else batches
     if create_parcels:
         fresh = new_parcels(staged, stored_parcels, load_ts, buckets)
     else:
@@ -240,11 +248,11 @@ def load_sales(
         .otherwise(F.lit("duplicate")),
     ).drop("_loaded")
 
-    quarantine = replace_batches(quarantine_rows(staged), f"{out_dir}/sales_amount_errors", loaded=staged)
-    rejects = outcomes.where(F.col("outcome") != "loaded").select(
+    quarantine = replace_batches(quarantine_rows(staged), f"{keep_dir}/sales_amount_errors", loaded=batches)
+    rejects = outcomes.where(~F.col("outcome").isin("loaded", "duplicate")).select(
         "batch_id", F.lit(source).alias("source"), "parcel_id", F.col("outcome").alias("reason"), raw_json().alias("raw")
     )
-    rejects = write(rejects, f"{out_dir}/rejects")
+    rejects = replace_batches(rejects, f"{keep_dir}/rejects", loaded=batches)
 
     return SalesLoad(
         staged=staged,

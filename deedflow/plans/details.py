@@ -177,13 +177,13 @@ def history_rows(parts: DataFrame) -> DataFrame:
 
 
 def load_history(spark: SparkSession, parts: DataFrame, stored_parcels: DataFrame, stored_sales: DataFrame,
-                 out_dir: str, load_ts=DEFAULT_LOAD_TS) -> LD.SalesLoad:
+                 out_dir: str, load_ts=DEFAULT_LOAD_TS, keep_dir: str | None = None) -> LD.SalesLoad:
     """Add owner history of parsed site pages to the fact under the sales rules."""
     rows = LD.write(history_rows(parts).join(stored_parcels.select("parcel_id"), "parcel_id", "left_semi"), f"{out_dir}/history_rows")
     LD.write(rows.select("parcel_id", F.col("owner_name").alias("owner"), F.col("sales_date").alias("sale_date"),
                          F.col("sales_amount").alias("sale_price")), f"{out_dir}/stg_sale_history")
     return LD.load_sales(spark, rows, stored_parcels, stored_sales, load_ts, f"{out_dir}/history",
-                         batch_seq="page_id", source="owner_history", create_parcels=False, key_cols=("parcel_id",))
+                         batch_seq="page_id", source="owner_history", create_parcels=False, key_cols=("parcel_id",), keep_dir=keep_dir)
 
 
 def sales_history_load(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
@@ -207,19 +207,23 @@ def enrich_parcels(stored_parcels: DataFrame, site: DataFrame, load_ts) -> DataF
     return out.select(*stored_parcels.columns)
 
 
-def site_details_load(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
-    """The dimension after enriching work-list parcels from their first-hit site pages.
+def load_site(pages: DataFrame, stored_parcels: DataFrame, stored_sales: DataFrame, load_ts, out_dir: str,
+              keep_dir: str | None = None) -> tuple[DataFrame, LD.SalesLoad]:
+    """Enrich work-list parcels from their first-hit site pages; returns the dimension and the owner-history load.
 
-    Also stages the site fields and owner history, loads the history into the
-    fact, and keeps only staged site rows whose parcel is still unfilled.
+    Stages the site fields and owner history, loads the history into the fact,
+    and keeps only staged site rows whose parcel is still unfilled.
     """
-    t = Tables(spark, data_dir)
-    out = run_dir(spark, "site")
-    work = site_work_list(t.stored_parcels)
-    parts = LD.write(P.parse_pages(chosen_pages(t.captured_pages, "site", work)), f"{out}/page_parts")
-    site = LD.write(P.site_columns(P.site_block_fields(parts)), f"{out}/site_rows")
-    load_history(spark, parts, t.stored_parcels, t.stored_sales, out, load_ts)
-    dim = LD.write(enrich_parcels(t.stored_parcels, site, load_ts), f"{out}/dim_parcel")
+    parts = LD.write(P.parse_pages(chosen_pages(pages, "site", site_work_list(stored_parcels))), f"{out_dir}/page_parts")
+    site = LD.write(P.site_columns(P.site_block_fields(parts)), f"{out_dir}/site_rows")
+    history = load_history(pages.sparkSession, parts, stored_parcels, stored_sales, out_dir, load_ts, keep_dir)
+    dim = LD.write(enrich_parcels(stored_parcels, site, load_ts), f"{out_dir}/dim_parcel")
     filled = dim.where(F.col("municipality").isNotNull()).select("parcel_id")
-    LD.write(site.join(filled, "parcel_id", "left_anti"), f"{out}/stg_site")
-    return dim
+    LD.write(site.join(filled, "parcel_id", "left_anti"), f"{out_dir}/stg_site")
+    return dim, history
+
+
+def site_details_load(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_TS) -> DataFrame:
+    """The dimension after enriching work-list parcels from their first-hit site pages."""
+    t = Tables(spark, data_dir)
+    return load_site(t.captured_pages, t.stored_parcels, t.stored_sales, load_ts, run_dir(spark, "site"))[0]

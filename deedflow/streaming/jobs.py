@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..operators import pages as P
 from ..operators.keys import first_per_key, nulls_last
+from ..operators.loads import path_exists
 from ..operators.staging import raw_json, stage_sales
 from ..schemas import EXTRACT_FIELDS
 
@@ -29,12 +30,6 @@ EXTRACT_COLUMNS = ["batch_id", "row_no", *EXTRACT_FIELDS, "captured_at"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A state table, or an empty one with ``schema`` before its first write."""
     if path_exists(spark, path):

@@ -136,8 +136,8 @@ def test_replacing_a_batch_keeps_the_others(spark):
     path = f"{run_dir(spark, 'replace-test')}/sales_amount_errors"
     schema = "batch_id string, sales_amount string"
     LD.replace_batches(spark.createDataFrame([("a", "1,..."), ("a", "1,..."), ("b", "2,...")], schema), path)
-    LD.replace_batches(spark.createDataFrame([("a", "3,...")], schema), path)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("batch_id", "sales_amount").collect())
+    second = LD.replace_batches(spark.createDataFrame([("a", "3,...")], schema), path)
+    got = sorted(tuple(r) for r in LD.latest_batches(spark, path, second.schema).collect())
     assert got == [("a", "3,..."), ("b", "2,...")]
 
 
