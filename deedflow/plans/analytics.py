@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -242,3 +242,41 @@ def _solve_index(cells, years, base_year):
     for y in free:
         index[y] = 100.0 * math.exp(sol[pos[y]])
     return index, counts
+
+
+# --- valuation ---------------------------------------------------------------------
+
+COMPARABLES = 5
+
+
+def comparable_sales(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31", window_days: int = 365) -> DataFrame:
+    """For every parcel with a floor area, the recent sales of its municipality closest in area.
+
+    Parcels of one area share their candidates, and only the nearest areas on
+    either side can hold them.  So areas are put in order, not parcels, and a
+    municipality's parcels are never paired with each other.
+    """
+    t = Tables(spark, data_dir)
+    digits = C.ws_trim(F.replace("base_area", F.lit(","), F.lit("")))
+    areas = t.stored_residential.select("id", F.when(digits.rlike("^[0-9]{1,9}$"), digits.cast("bigint")).alias("area")).where(F.col("area").isNotNull())
+    subjects = t.stored_parcels.where(~C.is_blank("municipality")).select("id", "municipality").join(areas, "id")
+    recent = t.stored_sales.where((F.col("sales_amount") > 0) & F.col("sales_date").between(
+        F.date_sub(F.lit(as_of).cast("date"), window_days), F.lit(as_of).cast("date")))
+    last = recent.groupBy("id").agg(F.max(F.struct("sales_date", (-F.col("sales_amount")).alias("less"))).alias("s"))
+    last = last.select("id", "s.sales_date", (-F.col("s.less")).cast("decimal(19,2)").alias("sales_amount"))
+
+    # One more than asked for, as a parcel may find itself among its own candidates.
+    wanted, place = COMPARABLES + 1, ["municipality", "area"]
+    latest = Window.partitionBy(*place).orderBy(F.desc("sales_date"), "id")
+    sold = subjects.join(last, "id").withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= wanted)
+    sold = sold.groupBy(*place).agg(F.collect_list(F.struct("id", "sales_date", "sales_amount")).alias("sold"))
+    in_order = Window.partitionBy("municipality").orderBy("area")
+    ranked = subjects.select(*place).distinct().join(sold, place, "left").withColumn("_at", F.count("sold").over(in_order))
+    near = ranked.select(*place, F.explode(F.sequence(F.col("_at") - wanted + 1, F.col("_at") + wanted)).alias("_at"))
+    found = near.join(ranked.where(F.col("sold").isNotNull()).select("municipality", "_at", F.col("area").alias("other"), "sold"), ["municipality", "_at"])
+    by_distance = F.struct(F.abs(F.col("other") - F.col("area")).alias("far"), (-F.unix_date("c.sales_date")).alias("age"), "c.id",
+                           "c.sales_date", "c.sales_amount", (F.col("other") - F.col("area")).alias("area_diff"))
+    lists = found.withColumn("c", F.explode("sold")).groupBy(*place).agg(F.slice(F.array_sort(F.collect_list(by_distance)), 1, wanted).alias("near"))
+    others = F.slice(F.filter("near", lambda c: c["id"] != F.col("id")), 1, COMPARABLES)
+    return join_dimension(subjects, lists, place).select("id", F.posexplode(others).alias("rank", "c")).select(
+        "id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("c.id").alias("comparable_id"), "c.sales_date", "c.sales_amount", "c.area_diff")

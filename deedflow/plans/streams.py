@@ -58,3 +58,12 @@ def streaming_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.loaded_sales(spark, out, t.stored_sales, t.stored_parcels).select(
         "parcel_id", "sales_date", F.col("sales_amount").cast("decimal(19,2)"), "owner_name"
     )
+
+
+def stream_late_sales_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows of an earlier batch that replaced a sale already emitted, with what they replaced."""
+    t = Tables(spark, data_dir)
+    out = run_dir(spark, "stream-late")
+    keys = J.write_keys(J.stored_sale_keys(t.stored_sales, t.stored_parcels), f"{out}/stored_keys")
+    J.follow_late_sales(_stream(spark, data_dir, "sale_feed"), keys, out)
+    return spark.read.schema(J.REPLACEMENTS).parquet(f"{out}/replaced")

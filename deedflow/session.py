@@ -63,6 +63,8 @@ def spread(df):
     spread round-robin over the session's parallelism.  Inputs that already
     have that many partitions, as any large table does, are left as they are.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

@@ -1,11 +1,12 @@
 """Streaming jobs over captured rows, pages and the attempt log.
 
 Inputs are read with ``readStream``.  Duplicate removal uses Spark's own
-stateful ``dropDuplicates`` and the exactly-once Parquet file sink.  The other
-jobs handle each micro-batch in ``foreachBatch`` with ordinary DataFrame
+stateful ``dropDuplicates`` and the exactly-once Parquet file sink, and the audit
+of late sales keeps one row of state per sale key in the same way.  The other jobs
+handle each micro-batch in ``foreachBatch`` with ordinary DataFrame
 operations; state that outlives a micro-batch lives in Parquet tables under
 the job's folder, written by dynamic overwrite of the partitions the batch
-owns (its epoch, or the key buckets it touched).  A micro-batch replayed
+owns (its epoch).  A micro-batch replayed
 after a restart rewrites the same partitions with the same content, so
 restarts neither lose nor repeat rows, and final results do not depend on
 arrival order or on how rows are grouped into micro-batches.
@@ -13,11 +14,13 @@ arrival order or on how rows are grouped into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import pages as P
 from ..operators.keys import first_per_key, nulls_last
@@ -25,7 +28,6 @@ from ..operators.loads import path_exists
 from ..operators.staging import raw_json, stage_sales
 from ..schemas import EXTRACT_FIELDS
 
-KEY_BUCKETS = 64
 EXTRACT_COLUMNS = ["batch_id", "row_no", *EXTRACT_FIELDS, "captured_at"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -219,25 +221,25 @@ WINNER_SCHEMA = T.StructType([
     T.StructField("_ua", T.DecimalType(19, 2)), T.StructField("_uo", T.StringType()),
     T.StructField("batch_seq", T.StringType()), T.StructField("row_no", T.IntegerType()),
     T.StructField("amount", T.DecimalType(19, 2)), T.StructField("owner_name", T.StringType()),
-    T.StructField("_bucket", T.IntegerType()),
+    T.StructField("_epoch", T.LongType()),
 ])
 WINNER_VALUES = ["batch_seq", "row_no", "amount", "owner_name"]
 
 
 def _best(df: DataFrame) -> DataFrame:
     """Per sale key: the row of the earliest batch, then smallest amount and owner."""
-    keys = ["parcel_id", "sale_date", "_ua", "_uo", "_bucket"]
+    keys = ["parcel_id", "sale_date", "_ua", "_uo"]
     return first_per_key(df, keys, [F.col("batch_seq"), *nulls_last("amount", "owner_name"), F.col("row_no")], WINNER_VALUES)
 
 
 def sales_handler(out_dir: str, stored_keys: DataFrame):
-    """Per micro-batch: reject and quarantine rows, then merge new sale candidates into the winners.
+    """Per micro-batch: reject and quarantine rows, and write the best candidate of each sale key.
 
-    Winners are keyed by (parcel_id, date), undated sales by their whole row,
-    and stored in hash buckets of the key; a batch rewrites only the buckets
-    it touches, keeping for each key the row smallest by batch, amount and
-    owner, exactly as the batch load orders them.  Keys held by stored sales
-    never enter.
+    Keys are (parcel_id, date), for undated sales the whole row; keys held by
+    stored sales never enter.  The best row of a key is the smallest by batch,
+    amount and owner, as in the batch load, so the best of all micro-batches'
+    best rows is the sale.  A micro-batch therefore reads and writes nothing
+    but its own rows.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -256,13 +258,7 @@ def sales_handler(out_dir: str, stored_keys: DataFrame):
             F.col("batch_id").alias("batch_seq"), "row_no", "amount", "owner_name",
         )
         cand = cand.join(stored_keys, [cand[c].eqNullSafe(stored_keys[c]) for c in ("parcel_id", "sale_date", "_ua", "_uo")], "left_anti")
-        cand = cand.withColumn("_bucket", F.pmod(F.xxhash64("parcel_id", "sale_date"), F.lit(KEY_BUCKETS)).cast("int"))
-        touched = cand.select("_bucket").distinct()
-        current = read_state(spark, f"{out_dir}/winners", WINNER_SCHEMA).join(touched, "_bucket", "left_semi")
-        merged = _best(cand.unionByName(current.select(*cand.columns)))
-        staging = f"{out_dir}/merge/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(staging)
-        write_partitions(spark.read.schema(WINNER_SCHEMA).parquet(staging), f"{out_dir}/winners", "_bucket")
+        write_partitions(_epoch(_best(cand), epoch), f"{out_dir}/winners", "_epoch")
         staged.unpersist()
 
     return handle
@@ -288,7 +284,51 @@ def loaded_sales(spark: SparkSession, out_dir: str, stored_sales: DataFrame, sto
     stored = stored_sales.join(stored_parcels.select("id", "parcel_id"), "id", "left").select(
         "parcel_id", "sales_date", "sales_amount", "owner_name"
     )
-    winners = read_state(spark, f"{out_dir}/winners", WINNER_SCHEMA).select(
+    winners = _best(read_state(spark, f"{out_dir}/winners", WINNER_SCHEMA)).select(
         "parcel_id", F.col("sale_date").alias("sales_date"), F.col("amount").alias("sales_amount"), "owner_name"
     )
     return stored.unionByName(winners)
+
+
+# --- late rows that replace a sale -------------------------------------------------------------
+
+SALE_STATE = "batch_id string, sales_amount decimal(19,2), owner_name string"
+REPLACEMENTS = ("arrival_no long, parcel_id string, sales_date date, batch_id string, sales_amount decimal(19,2), owner_name string, "
+                "old_batch_id string, old_sales_amount decimal(19,2), old_owner_name string, changed boolean")
+
+
+def _follow_sale(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one sale key in order of arrival: report each that replaces the sale of a later batch."""
+    def order(sale):
+        batch, amount, owner = sale
+        return batch, amount is None, amount or 0, owner is None, owner or ""
+
+    current, replaced = (tuple(state.get) if state.exists else None), []
+    rows = pd.concat(list(frames)).sort_values("arrival_no")
+    for row in rows.astype(object).where(rows.notna(), None).itertuples(index=False):
+        sale = (row.batch_id, row.sales_amount, row.owner_name)
+        if current is None or order(sale) < order(current):
+            if current is not None and sale[0] < current[0]:
+                replaced.append((row.arrival_no, *key, *sale, *current, sale[1:] != current[1:]))
+            current = sale
+    state.update(current)
+    yield pd.DataFrame(replaced, columns=[field.split()[0] for field in REPLACEMENTS.split(", ")])
+
+
+def follow_late_sales(feed: DataFrame, stored_keys: DataFrame, out_dir: str) -> None:
+    """Write each arriving row that takes the place of an emitted sale of a larger ``batch_id``.
+
+    ``feed`` is a stream of captured rows with ``arrival_no``; micro-batches
+    arrive in its order, and rows are put in order within one.  The state holds
+    the emitted sale of each parcel and date.  Sales with a key in ``stored_keys``
+    and undated ones take no part.  State and results belong to one checkpoint,
+    so a restart neither loses nor repeats rows.
+    """
+    feed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    sales = stage_sales(feed).where((F.col("pre_outcome") == "candidate") & F.col("sale_date").isNotNull()).select(
+        "arrival_no", "parcel_id", F.col("sale_date").alias("sales_date"), "batch_id", F.col("amount").alias("sales_amount"), "owner_name")
+    stored = stored_keys.where(F.col("sale_date").isNotNull()).select("parcel_id", F.col("sale_date").alias("sales_date"))
+    followed = sales.join(stored, ["parcel_id", "sales_date"], "left_anti").groupBy("parcel_id", "sales_date").applyInPandasWithState(
+        _follow_sale, REPLACEMENTS, SALE_STATE, "append", GroupStateTimeout.NoTimeout)
+    followed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoint").option(
+        "path", f"{out_dir}/replaced").trigger(availableNow=True).start().awaitTermination()
