@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from deedflow.plans.owners import name_keys
+from deedflow.functions.cleaning import owner_key
+from deedflow.plans.owners import name_entities, name_keys
+from deedflow.session import run_dir
+from deedflow.sources.tables import read_table
 
 
 def test_name_keys_link_spellings_but_not_generations(spark):
@@ -21,3 +24,16 @@ def test_any_number_of_given_names_may_be_cut(spark):
              "LANE KIM PAT", "LANE KIM POL", "LANE KIM P"]
     keys = name_keys(spark.createDataFrame([(n,) for n in names], "owner_key string")).where("key like 'I:%'")
     assert {r.owner_key for r in keys.collect()} == set(names[:3])
+
+
+def test_pairs_compared_by_a_clerk(spark, data_root):
+    """Names of all pairs are resolved together; a pair is linked if both names become one owner."""
+    pairs = read_table(spark, f"{data_root}/sf0.1", "owner_name_pairs").where("same_owner is not null").select(
+        "same_owner", owner_key("name_a").alias("a"), owner_key("name_b").alias("b"))
+    names = pairs.selectExpr("a as owner_key").union(pairs.selectExpr("b")).distinct()
+    entity = {r.owner_key: r.entity_id for r in name_entities(names, run_dir(spark, "pairs-test")).collect()}
+    rows = pairs.collect()
+    linked = [r for r in rows if entity.get(r.a, r.a) == entity.get(r.b, r.b)]
+    right = sum(r.same_owner for r in linked)
+    precision, recall = right / len(linked), right / sum(r.same_owner for r in rows)
+    assert precision >= 0.97 and recall >= 0.75
