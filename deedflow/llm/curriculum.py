@@ -131,12 +131,12 @@ def mixed_documents(docs: DataFrame, out_dir: str, schedules: list = SCHEDULES,
     plan = write(plan.select(F.col("_order").alias("_key"), "_moments", "_rows"), f"{out_dir}/reads")
     # Equal rows share their reads: one of them stands for all.
     single, equal = plan.where("_rows = 1"), plan.where("_rows > 1")
-    order = ordered_hash("doc_id", "source", "text")
-    rows = docs.withColumn("_order", order)
+    # The documents' own columns stay packed, so none can clash with those added here.
+    rows = docs.select(F.struct("*").alias("document"), ordered_hash("doc_id", "source", "text").alias("_order"))
     once = rows.join(single, F.col("_order") == F.col("_key"))
     again = rows.join(equal, F.col("_order") == F.col("_key")).dropDuplicates(["_order"])
     spread = once.unionByName(again).withColumn("_moment", F.explode("_moments"))
-    return spread.repartitionByRange("_moment", "_order").sortWithinPartitions("_moment", "_order").select(docs.columns)
+    return spread.repartitionByRange("_moment", "_order").sortWithinPartitions("_moment", "_order").select("document.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

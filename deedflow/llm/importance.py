@@ -133,7 +133,7 @@ def select_documents(docs: DataFrame, labels: DataFrame, out_dir: str) -> tuple[
     """The fitted ratios and the smallest drawn value that is kept."""
     good = write(good_documents(labels), f"{out_dir}/good")
     ratios = fit_log_ratios(docs, good)
-    held_out = docs.join(F.broadcast(good.where("held_out")), F.col("doc_id") == F.col("_good")).select(log_weight(ratios).alias("log_weight"))
+    held_out = docs.select("doc_id", "text").join(F.broadcast(good.where("held_out")), F.col("doc_id") == F.col("_good")).select(log_weight(ratios).alias("log_weight"))
     least = held_out.agg(F.percentile("log_weight", F.lit(LOST_SHARE))).first()[0]
     weights = docs.select("doc_id", "text", log_weight(ratios).alias("log_weight")).where("log_weight is not null").select(
         "log_weight", drawn("log_weight").alias("drawn"))

@@ -303,10 +303,12 @@ def drop_near_duplicates(docs: DataFrame, out_dir: str) -> DataFrame:
     ).where("_gone or _again")
     marks = write(marks, f"{out_dir}/marks")
     repeated = write(marks.where("not _gone").select("_doc", "_key"), f"{out_dir}/repeated")
-    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
-    once = docs.join(_small(marks.select("_doc", "_key")), same, "left_anti")
-    again = docs.join(_small(repeated), same).dropDuplicates(["_doc", "_key"])
-    return once.unionByName(again.select(docs.columns))
+    # The documents' own columns stay packed, so none can clash with those added here.
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    same = (F.col("_id") == F.col("_doc")) & (F.col("_text") == F.col("_key"))
+    once = rows.join(_small(marks.select("_doc", "_key")), same, "left_anti")
+    again = rows.join(_small(repeated), same).dropDuplicates(["_doc", "_key"])
+    return once.select("document.*").unionByName(again.select("document.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
