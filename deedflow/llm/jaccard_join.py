@@ -43,6 +43,8 @@ PERCENT = 80
 EXTRA_PERCENT = 10
 BLOCK_DOCS = 512
 COLUMN_BLOCK = 4096
+# Whole sets held at once before they are passed on.
+SET_ROWS = 500
 # Keys up to this number are broadcast (two long values each at most); more take a shuffle join.
 BROADCAST_ROWS = 1_000_000
 
@@ -157,8 +159,8 @@ def all_shingles(sets: DataFrame) -> DataFrame:
 def whole_sets(texts: DataFrame) -> DataFrame:
     """(set_key, shingles) with all shingles of each text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text")))
+        for texts in (b.column("text").slice(i, SET_ROWS) for b in batches for i in range(0, b.num_rows, SET_ROWS)):
+            sets = list(shingle_sets(texts))
             yield pa.RecordBatch.from_arrays([_arrow_ints([set_key(s) for s in sets]), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["set_key", "shingles"])
 
