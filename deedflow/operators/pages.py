@@ -55,6 +55,18 @@ SITE_LABELS = [
 ]
 # Labels written without a colon on the page; a colon is added after each.
 SITE_COLONLESS = ["School District", "Homestead %", "Homestead Approved Year"]
+# Column headings of sales tables, whatever the layout, and the field that each names.
+SALE_HEADINGS = {
+    "Parcel ID": "parcel_id",
+    "Tax Map ID": "tax_map_id",
+    "Owner": "owner_name",
+    "Address": "property_address",
+    "Sale Date": "sales_date",
+    "Sale Price": "sales_amount",
+    "Land Use": "land_use_description",
+}
+RENAMED_HEADINGS = {"Consideration": "Sale Price"}
+NEEDED_HEADINGS = ["Owner", "Sale Date", "Sale Price"]
 SITE_STORED = ["site_location", "legal_description", "municipality", "school_district", "property_type"]
 
 
@@ -161,6 +173,27 @@ def result_rows(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def headed_rows(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales rows read by their column headings, and the rows whose cell count differs from the heading row's.
+
+    A page's heading row is its first table row with the needed headings; it
+    names the columns of the later rows of its table.  Ids, classes, column
+    order and further columns don't matter.  A column without a heading is null.
+    """
+    rows = parts.where(F.col("rec") == "cell").groupBy("page_id", "parcel_id", "table_no", "row_no").agg(
+        F.min("n").alias("place"), F.array_sort(F.collect_list(F.struct("cell_no", "text"))).alias("cells"))
+    rows = rows.select("page_id", F.col("parcel_id").alias("page_parcel_id"), "table_no", "row_no", "place", F.col("cells.text").alias("fields"))
+    renamed = F.create_map(*[F.lit(name) for pair in RENAMED_HEADINGS.items() for name in pair])
+    names = F.transform("fields", lambda text: F.coalesce(F.try_element_at(renamed, text), text))
+    headings = rows.select("page_id", "table_no", "row_no", "place", names.alias("names")).where(
+        F.size(F.array_intersect("names", F.array(*[F.lit(h) for h in NEEDED_HEADINGS]))) == len(NEEDED_HEADINGS))
+    first = headings.groupBy("page_id").agg(F.min_by(F.struct("table_no", "row_no", "names"), "place").alias("head"))
+    later = rows.join(first, "page_id").where((F.col("table_no") == F.col("head.table_no")) & (F.col("row_no") > F.col("head.row_no")))
+    fits = F.size("fields") == F.size("head.names")
+    named = [F.get("fields", F.array_position("head.names", F.lit(heading)).cast("int") - 1).alias(field) for heading, field in SALE_HEADINGS.items()]
+    return later.where(fits).select("page_id", "page_parcel_id", "row_no", *named), later.where(~fits).select("page_id", "page_parcel_id", "row_no", "fields")
+
+
 def result_count_audit(pages: DataFrame, parts: DataFrame) -> DataFrame:
     """Reported count (SearchResults elements minus 5) beside the extracted row count."""
     listed = parts.where((F.col("rec") == "class") & (F.col("cell_class") == RESULTS_COUNT_CLASS)).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import loads as LD
@@ -97,6 +97,38 @@ def parcel_lookup(spark: SparkSession, data_dir: str, parcel_ids: Sequence[str]
 
 # --- chosen pages -------------------------------------------------------------------
 
+def running_attempts(attempts: DataFrame) -> DataFrame:
+    """(started_at, running): how many attempts run at each moment at which one starts.
+
+    An attempt runs until just before it finishes; one that never finished, or
+    not after its start, runs only at the moment it starts.  Changes are summed
+    per moment, then per hour, so that only one row per hour meets in one task.
+    """
+    lasting = F.coalesce(F.col("finished_at") > F.col("started_at"), F.lit(False))
+    change = lambda at, lasting, brief: F.struct(F.col(at).alias("at"), lasting.alias("lasting"), brief.alias("brief"))
+    changes = attempts.select(F.explode(F.array(
+        change("started_at", F.when(lasting, 1).otherwise(0), F.when(lasting, 0).otherwise(1)),
+        change("finished_at", F.when(lasting, -1), F.lit(0)))).alias("c")).select("c.*").where("lasting is not null")
+    moments = changes.groupBy("at").agg(F.sum("lasting").alias("lasting"), F.sum("brief").alias("brief")).withColumn("hour", F.date_trunc("hour", "at"))
+    hours = moments.groupBy("hour").agg(F.sum("lasting").alias("total"))
+    earlier = hours.select("hour", (F.sum("total").over(Window.orderBy("hour")) - F.col("total")).alias("earlier"))
+    within = F.sum("lasting").over(Window.partitionBy("hour").orderBy("at"))
+    return moments.withColumn("within", within).join(earlier, "hour").select(
+        F.col("at").alias("started_at"), (F.col("earlier") + F.col("within") + F.col("brief")).alias("running"))
+
+
+def capture_pool_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes and mean duration of detail captures by kind and number of captures running at once."""
+    attempts = Tables(spark, data_dir).detail_attempts.dropDuplicates(["attempt_id"])
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000
+    timed = (F.col("status") == "ok") & (F.col("finished_at") > F.col("started_at"))
+    return attempts.join(running_attempts(attempts), "started_at").groupBy("kind", "running").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        *[F.count_if(F.col("status") == status).alias(status) for status in ("ok", "failed", "timeout")],
+        F.count_if(F.col("status").isNull()).alias("unfinished"),
+        F.avg(F.when(timed, seconds)).alias("mean_seconds"))
+
+
 def chosen_pages(pages: DataFrame, kind: str, work: DataFrame | None = None) -> DataFrame:
     """Full page rows of each parcel's first hit of ``kind`` (optionally only listed parcels)."""
     first = P.first_hit_per_parcel(pages.where(F.col("kind") == kind))

@@ -71,3 +71,37 @@ def truncated_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         *sale, "sales_amount", "captures",
         F.when(F.col("n") == 1, F.lit("repaired")).when(F.col("n") > 1, F.lit("ambiguous")).otherwise(F.lit("open")).alias("status"),
         F.when(F.col("n") == 1, F.col("full")).cast("decimal(19,2)").alias("amount"))
+
+
+def capture_versions(captures: DataFrame) -> DataFrame:
+    """Every version of each captured sale with the time it was current.
+
+    A sale is a parcel, date and address.  It has at most one capture per
+    instant after the first step, the one of the latest batch, and neighbouring
+    captures with the same amount and owner are one version.  Captures without
+    a parcel, a readable date or a readable amount are left out.
+    """
+    readable = captures.where(
+        ~C.is_blank("parcel_id") & (C.sale_date_status("sales_date") == "ok") & C.amount_status("sales_amount").isin("ok", "one_to_null"))
+    cleaned = readable.select("parcel_id", C.sale_date("sales_date").alias("sales_date"), "property_address", "captured_at", "batch_id", "row_no",
+                              C.amount_value("sales_amount").alias("sales_amount"), "owner_name")
+    sale, values = ["parcel_id", "sales_date", "address_key"], ["sales_amount", "owner_name"]
+    latest = F.max(F.struct("batch_id", "row_no", *values)).alias("row")
+    # Delivered copies are combined before the names are keyed in Python.
+    one = cleaned.groupBy("parcel_id", "sales_date", "property_address", "captured_at").agg(latest).select("*", "row.*").drop("row")
+    one = one.withColumn("address_key", C.owner_key("property_address")).groupBy(*sale, "captured_at").agg(latest)
+    keyed = one.select(*sale, "captured_at", "row.sales_amount", "row.owner_name", C.owner_key("row.owner_name").alias("owner_key"))
+    in_order = Window.partitionBy(*sale).orderBy("captured_at")
+    same = F.lag("captured_at").over(in_order).isNotNull()
+    for value in ("sales_amount", "owner_key"):
+        same = same & F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    starts = keyed.withColumn("_same", same).where(~F.col("_same"))
+    return starts.select(*sale, F.row_number().over(in_order).alias("version"), F.col("captured_at").alias("known_from"),
+                         F.lead("captured_at").over(in_order).alias("known_to"), *values)
+
+
+def sale_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the sales captured in the extracts and the sale feed."""
+    t = Tables(spark, data_dir)
+    fields = ["parcel_id", "property_address", "sales_date", "sales_amount", "owner_name", "captured_at", "batch_id", "row_no"]
+    return capture_versions(t.sale_extracts.select(*fields).unionByName(t.sale_feed.select(*fields)))

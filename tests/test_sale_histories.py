@@ -102,6 +102,47 @@ def test_all_states_of_a_repair(spark, tmp_path):
     assert got == {("a", "repaired", 125000), ("b", "ambiguous", None), ("c", "open", None), ("d", "repaired", -70)}
 
 
+def test_sale_revisions(spark, tables):
+    fields = ["parcel_id", "property_address", "captured_at", "batch_id", "row_no", "owner_name"]
+    rows = tables.sale_extracts.select(*fields, "sales_date", "sales_amount").unionByName(tables.sale_feed.select(*fields, "sales_date", "sales_amount"))
+    rows = rows.select(*fields, C.sale_date("sales_date").alias("day"), C.amount_value("sales_amount").alias("amount"),
+                       C.amount_status("sales_amount").alias("status")).where("day is not null and status in ('ok', 'one_to_null')")
+    captures = defaultdict(dict)
+    for r in rows.collect():
+        if (r.parcel_id or "").replace("\xa0", " ").strip():
+            row = (r.batch_id, r.row_no, r.amount is not None, r.amount or 0, r.owner_name is not None, r.owner_name or "")
+            at = captures[r.parcel_id, r.day, C._owner_key_text(r.property_address)]
+            at[r.captured_at] = max(at.get(r.captured_at, row), row)
+    want = Counter()
+    for sale, at in captures.items():
+        versions = []
+        for time, (_, _, priced, amount, named, owner) in sorted(at.items()):
+            value = (amount if priced else None, C._owner_key_text(owner))
+            if not versions or versions[-1][0] != value:
+                versions.append((value, time, owner if named else None))
+        for n, (value, time, owner) in enumerate(versions, 1):
+            until = versions[n][1] if n < len(versions) else None
+            want[(*sale, n, time, until, None if value[0] is None else float(value[0]), owner)] += 1
+    assert bag(history.sale_revisions(spark, tables.base_dir).collect()) == want and max(row[3] for row in want) > 1
+
+
+def test_capture_pool_report(spark, tables):
+    attempts = {r.attempt_id: r for r in tables.detail_attempts.collect()}.values()
+    lasting = [(r.started_at, r.finished_at) for r in attempts if r.finished_at and r.finished_at > r.started_at]
+    brief = Counter(r.started_at for r in attempts if not (r.finished_at and r.finished_at > r.started_at))
+    groups = defaultdict(list)
+    for r in attempts:
+        running = brief[r.started_at] + sum(a <= r.started_at < b for a, b in lasting)
+        groups[r.kind, running].append(r)
+    want = Counter()
+    for key, rows in groups.items():
+        status = Counter(r.status for r in rows)
+        seconds = [(r.finished_at - r.started_at).total_seconds() for r in rows if r.status == "ok" and r.finished_at and r.finished_at > r.started_at]
+        mean = round(sum(seconds) / len(seconds), 6) if seconds else None
+        want[(*key, len(rows), status["ok"], status["failed"], status["timeout"], status[None], mean)] += 1
+    assert bag(details.capture_pool_report(spark, tables.base_dir).collect()) == want and want
+
+
 def test_late_sales_do_not_depend_on_micro_batches(spark, tables):
     stored = J.stored_sale_keys(tables.stored_sales, tables.stored_parcels)
     known = {(r.parcel_id, r.sale_date) for r in stored.collect()}
