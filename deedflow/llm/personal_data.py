@@ -1,11 +1,13 @@
 """Personal data: fixed formats, and identifiers found through their context.
 
-E-mail addresses, IP addresses, card numbers and phone numbers have formats
-that patterns can find.  These finds are seeds.  The word before a seed is a
-lexical pattern (as in "phone: ..."); patterns and the values that follow them
-form a graph, scored in rounds: a pattern is as good as the share of its
-occurrences that precede known values, and an unknown value is as good as its
-best pattern.  Good patterns then mark values that no fixed format covers.
+E-mail addresses, IP addresses, card numbers, phone numbers and secrets given a
+name (as in ``token = "..."``) have formats that patterns can find.  These finds
+are seeds.  The one or two words before a seed are a lexical pattern; patterns
+and the values that follow them form a graph that is scored in rounds.  A
+pattern is as good as the share of its occurrences in all texts that precede
+known values.  Good patterns make the values after them known, which may score
+further patterns, until a round accepts none.  They then mark values that no
+fixed format covers.
 
 Everything is column expressions; positions count code points.
 """
@@ -20,7 +22,10 @@ from ..session import run_dir
 from ..sources.tables import read_table
 from .expressions import let
 
-KINDS = ["email", "ip", "card", "phone"]
+BASE_KINDS = ["email", "ip", "card", "phone"]
+KINDS = [*BASE_KINDS, "secret"]
+# A name that is given a secret, with the sign and the quote before the value.
+SECRET_NAME = r"(?:token|secret|passwd|password|api[_-]?key|access[_-]?key)[\"']?\x20{0,2}[=:]\x20{0,2}[\"']?"
 # Written so that no text makes them slow: each starts where a run of its
 # characters starts (or where the last match ended) and never gives back.
 FORMATS = {
@@ -28,11 +33,13 @@ FORMATS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "secret": rf"(?i)(?<![A-Z0-9+/_-])(?=[A-Z+/_-]*+[0-9])(?<={SECRET_NAME})[A-Z0-9+/_-]{{16,}}+={{0,2}}",
 }
-ROUNDS = 3
 LEAST_SCORE = 0.5
 LEAST_SEEDS = 3
-CONTEXT_CHARS = 64
+# A pattern holds a word of letters, a learned value four letters or digits.
+WORDED = r"\p{L}\p{L}"
+LEAST_VALUE = r"(?:[^A-Za-z0-9]*+[A-Za-z0-9]){4}"
 FOUND = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -81,7 +88,7 @@ def known_spans(text: Column) -> Column:
     none = F.array().cast(FOUND)
     per_kind = []
     for kind, name in enumerate(KINDS):
-        marker = {"email": text.contains("@"), "phone": text.contains("+")}.get(name, text.rlike("[0-9]"))
+        marker = {"email": text.contains("@"), "phone": text.contains("+"), "secret": text.rlike(f"(?i){SECRET_NAME}")}.get(name, text.rlike("[0-9]"))
         per_kind.append(F.when(marker, _valid_spans(text, kind)).otherwise(none))
     return F.concat(*per_kind)
 
@@ -102,51 +109,75 @@ def other_values(text: Column, known: Column) -> Column:
         return let(before + F.instr(x["w"], value) - 1, lambda start: F.struct(
             F.lit(-1).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")))
 
-    return F.filter(F.transform(places, span), lambda s: (F.length(s["value"]) > 0) & ~F.exists(
+    return F.filter(F.transform(places, span), lambda s: s["value"].rlike(LEAST_VALUE) & ~F.exists(
         known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
 
 
-def context_of(text: Column, start: Column) -> Column:
-    """The word before a position, lower-cased; empty at the start of a text."""
-    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]++)[\x20\x09-\x0D]?$", 1))
+def patterns_before(before: Column) -> Column:
+    """The last word, and the last two, of a text cut off where a value starts; the value's own word is left out."""
+    two = F.regexp_replace(F.substring_index(before, " ", -3), "[^ ]*$", "")
+    return F.array_distinct(F.transform(F.array(F.substring_index(two, " ", -2), two), F.lower))
 
 
 def find_known(docs: DataFrame) -> DataFrame:
-    """Per document: known spans, and other values with their contexts."""
+    """Per document: known spans, and other values, each with its word's position and the patterns before it."""
     text = F.coalesce("text", F.lit(""))
     read = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"), let(text, known_spans).alias("known"))
     with_other = read.withColumn("other", F.when(F.col("text").rlike("[0-9@]"), let(
         F.col("known"), lambda known: other_values(F.col("text"), known))).otherwise(F.array().cast(FOUND)))
-    mention = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-                                 context_of(F.col("text"), s["start"]).alias("context"))
-    return with_other.select("doc_id", "text_key", F.transform("known", mention).alias("known"), F.transform("other", mention).alias("other"))
+    even = with_other.withColumn("text", F.regexp_replace("text", r"[\x09-\x0D]", " "))
 
+    def mention(s: Column) -> Column:
+        return let(F.substring(F.col("text"), F.lit(1), s["start"]), lambda before: F.struct(
+            s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+            (s["start"] - F.length(F.substring_index(before, " ", -1))).alias("word_at"), patterns_before(before).alias("patterns")))
 
-def score_patterns(docs: DataFrame, found: DataFrame, out_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """(kind, context, score) of the patterns that mark values of a kind.
+    return even.select("doc_id", "text_key", F.transform("known", mention).alias("known"), F.transform("other", mention).alias("other"))
 
-    A pattern must precede at least three different seeds.  Its occurrences are
-    counted in all documents, whatever follows, so everyday words score low.
+
+def count_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, total): how often each pattern precedes a word in all texts."""
+    pairs = let(_pieces(F.lower("text")), lambda words: F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, i: F.struct(
+        word.alias("last"), F.get(words, i - 1).alias("first"))))
+    words = docs.where(F.col("text").isNotNull()).select(F.explode(pairs).alias("w")).select("w.*")
+    # Only words that end a pattern go on.
+    words = words.join(patterns.select(F.element_at(F.split("pattern", " ", -1), -2).alias("last")).distinct(), "last")
+    one = F.concat("last", F.lit(" "))
+    each = words.select(F.explode(F.array_compact(F.array(one, F.concat("first", F.lit(" "), one)))).alias("pattern"))
+    return each.join(patterns, "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("total"))
+
+
+def learn_patterns(docs: DataFrame, found: DataFrame, out_dir: str) -> DataFrame:
+    """(kind, pattern, score) of the patterns that mark values of a kind.
+
+    A pattern must precede at least three different known values, which must
+    follow at least half of its occurrences.  Known values only grow, so the
+    rounds end when none accepts a further pattern.
     """
-    mentions = found.select(F.explode(F.concat("known", "other")).alias("m")).select("m.kind", "m.value", "m.context").where("context <> ''")
-    mentions = write(mentions.groupBy("kind", "value", "context").agg(F.count(F.lit(1)).alias("times")), f"{out_dir}/mentions")
-    patterns = mentions.where("kind >= 0").groupBy("kind", "context").agg(F.count_distinct("value").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    patterns = write(patterns.select("kind", "context"), f"{out_dir}/patterns")
-    words = docs.select(F.explode(_pieces(F.lower("text"))).alias("context"))
-    totals = words.join(patterns.select("context").distinct(), "context").groupBy("context").agg(F.count(F.lit(1)).alias("total"))
-    patterns = write(patterns.join(totals, "context"), f"{out_dir}/totals")
-
-    seeds = mentions.where("kind >= 0").join(patterns, ["kind", "context"]).groupBy("kind", "context", "total").agg(F.sum("times").alias("seeded"))
-    edges = mentions.where("kind < 0").drop("kind").join(patterns.select("kind", "context"), "context")
-    scored = seeds.withColumn("score", F.col("seeded") / F.col("total"))
-    for i in range(rounds):
-        scored = write(scored, f"{out_dir}/scored_{i}")
-        values = edges.join(scored.select("kind", "context", "score"), ["kind", "context"]).groupBy("kind", "value").agg(F.max("score").alias("value_score"))
-        learned = edges.join(values, ["kind", "value"]).groupBy("kind", "context").agg(F.sum(F.col("times") * F.col("value_score")).alias("learned"))
-        scored = scored.drop("score").join(learned, ["kind", "context"], "left").withColumn(
-            "score", F.least(F.lit(1.0), (F.col("seeded") + F.coalesce("learned", F.lit(0.0))) / F.col("total"))).drop("learned")
-    return write(scored.where(F.col("score") >= LEAST_SCORE).select("kind", "context", "score"), f"{out_dir}/accepted")
+    spark = docs.sparkSession
+    # Of several values of a kind in one word only the first follows the pattern.
+    first = F.filter("known", lambda m, i: (i == 0) | ~let(
+        F.get("known", i - 1), lambda before: (before["kind"] == m["kind"]) & (before["word_at"] == m["word_at"])))
+    mentions = found.select(F.explode(F.concat(first, "other")).alias("m")).select(
+        "m.kind", "m.value", F.explode("m.patterns").alias("pattern")).where(F.col("pattern").rlike(WORDED))
+    mentions = write(mentions.groupBy("kind", "value", "pattern").agg(F.count(F.lit(1)).alias("times")), f"{out_dir}/mentions")
+    seeds, others = mentions.where("kind >= 0"), mentions.where("kind < 0").drop("kind")
+    totals = spark.createDataFrame([], "pattern string, total long")
+    known, accepted_before, turn = seeds, 0, 0
+    while True:
+        support = known.groupBy("kind", "pattern").agg(F.sum("times").alias("known"), F.count(F.lit(1)).alias("values"))
+        support = write(support.where(F.col("values") >= LEAST_SEEDS), f"{out_dir}/support_{turn}")
+        new = write(support.select("pattern").distinct().join(totals, "pattern", "left_anti"), f"{out_dir}/new_{turn}")
+        if not new.isEmpty():
+            totals = totals.unionByName(write(count_patterns(docs, new), f"{out_dir}/totals_{turn}"))
+        accepted = support.join(totals, "pattern").withColumn("score", F.col("known") / F.col("total")).where(F.col("score") >= LEAST_SCORE)
+        accepted = write(accepted.select("kind", "pattern", "score"), f"{out_dir}/accepted_{turn}")
+        count = accepted.count()
+        if count == accepted_before:
+            return accepted
+        values = write(others.join(accepted, "pattern").select("kind", "value").distinct(), f"{out_dir}/values_{turn}")
+        known = seeds.unionByName(others.join(values, "value").select(*seeds.columns))
+        accepted_before, turn = count, turn + 1
 
 
 def _joined(spans: Column) -> Column:
@@ -155,24 +186,25 @@ def _joined(spans: Column) -> Column:
 
 
 def find_personal_data(docs: DataFrame, out_dir: str) -> DataFrame:
-    """One row per document: counts and digest of the fixed formats, and all spans found.
+    """One row per document: counts and digest of the base kinds' formats, and all spans found.
 
     Spans read ``kind:start:end`` in code points, end exclusive, by kind and
     start.  A value that several patterns mark takes the kind of the best one.
     A null or empty text has no spans; repeated rows are judged alike.
     """
     found = write(find_known(docs), f"{out_dir}/found")
-    accepted = score_patterns(docs, found, out_dir)
-    marked = found.select("doc_id", "text_key", F.explode("other").alias("m")).select("doc_id", "text_key", "m.start", "m.end", "m.context").distinct()
-    marked = marked.join(accepted, "context").groupBy("doc_id", "text_key", "start", "end").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
+    accepted = learn_patterns(docs, found, out_dir)
+    marked = found.select("doc_id", "text_key", F.explode("other").alias("m")).select(
+        "doc_id", "text_key", "m.start", "m.end", F.explode("m.patterns").alias("pattern")).distinct()
+    marked = marked.join(accepted, "pattern").groupBy("doc_id", "text_key", "start", "end").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
     marked = marked.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_list(F.struct("kind", "start", "end")).alias("new"))
     marked = write(marked, f"{out_dir}/marked")
     rows = found.join(marked, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
     plain = F.transform("known", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
     return rows.select(
-        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)],
-        F.sha2(_joined(plain), 256).alias("base_sha256"),
+        "doc_id", *[count(kind).alias(f"n_{name}") for kind, name in enumerate(BASE_KINDS)],
+        F.sha2(_joined(F.filter(plain, lambda s: s["kind"] < len(BASE_KINDS))), 256).alias("base_sha256"),
         _joined(F.sort_array(F.concat(plain, F.coalesce("new", F.array().cast("array<struct<kind:int,start:int,end:int>>"))))).alias("spans"))
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from deedflow.llm import chat, curriculum, decontamination, importance, jaccard_join, page_text, personal_data, quality_rules, sharding, url_filter
 from deedflow.session import run_dir
+from deedflow.sources.tables import read_table
 
 from . import brute
 
@@ -88,16 +91,42 @@ def test_ablations_count_stored_bits(docs):
 
 
 def test_personal_data_formats(docs, documents, spark):
-    got = rows_of(personal_data.find_personal_data(docs, run_dir(spark, "t")), "doc_id", "spans")
-    assert got == Counter((r[0], ",".join("%s:%d:%d" % s for s in brute.personal_data(r[1]))) for r in documents)
+    got = personal_data.find_personal_data(docs, run_dir(spark, "t")).collect()
+    want = Counter((r[0], ",".join("%s:%d:%d" % s for s in brute.personal_data(r[1]))) for r in documents)
+    assert Counter((r.doc_id, ",".join(s for s in r.spans.split(",") if not s.startswith("secret"))) for r in got) == want
+    assert Counter((r.doc_id, r.base_sha256) for r in got) == Counter((i, sha256(spans.encode()).hexdigest()) for i, spans in want.elements())
+
+
+def test_named_secrets_are_found(spark, data_root):
+    docs = read_table(spark, f"{data_root}/sf0.1", "documents").where("text rlike '(?i)token = '")
+    got = {r.doc_id: r.spans.split(",") for r in personal_data.find_personal_data(docs, run_dir(spark, "t")).collect()}
+    want = [(r.doc_id, f"secret:{m.start(1)}:{m.end(1)}") for r in docs.collect() for m in re.finditer('(?i)token = "([0-9a-f]{40})"', r.text)]
+    assert len(want) > 100 and sum(span in got[i] for i, span in want) >= 0.9 * len(want)
+
+
+def learned(spark, texts):
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), run_dir(spark, "t"))
+    return {r.doc_id: r.spans for r in found.collect()}
 
 
 def test_contexts_find_unseen_identifiers(spark):
     """Made-up phone numbers: those after "tel:" teach the pattern that finds a short one."""
-    texts = [f"write or tel: +1555010{i:04d} now" for i in range(8)] + ["or tel: 555-0199 today", "room 555-0199 today"]
-    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), run_dir(spark, "t"))
-    spans = {r.doc_id: r.spans for r in found.collect()}
-    assert spans[8] == "phone:8:16" and spans[9] == ""
+    texts = [f"write {i} tel: +1555010{i:04d} now" for i in range(8)] + ["or tel: 555-0199 today", "room 555-0199 today", None, "", "tel:"]
+    spans = learned(spark, texts)
+    assert spans[8] == "phone:8:16" and spans[9] == spans[10] == spans[11] == spans[12] == ""
+
+
+def test_learned_values_teach_further_patterns(spark):
+    """Made-up numbers: "tel:" makes short numbers known, and these teach "dial extension"."""
+    texts = [f"tel: +1555010{i:04d}" for i in range(9)] + [f"tel: 555-01{i}" for i in range(10, 14)]
+    spans = learned(spark, texts + [f"dial extension 555-01{i}" for i in range(10, 14)] + ["dial extension 555-0177"])
+    assert spans[17] == "phone:15:23"
+
+
+def test_brackets_and_everyday_words_teach_nothing(spark):
+    """Made-up addresses in brackets and after everyday words."""
+    texts = [f"ask (a{i}@x.example) or the b{i}@x.example" for i in range(4)] + ["the end of the day in the town"] * 5 + ["born (1999) ( 1999 the 1999"]
+    assert learned(spark, texts)[9] == ""
 
 
 def test_mix_meets_targets(spark, docs, documents):
