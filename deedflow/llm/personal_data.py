@@ -6,7 +6,7 @@ are seeds.  The one or two words before a seed are a lexical pattern; patterns
 and the values that follow them form a graph that is scored in rounds.  A
 pattern is as good as the share of its occurrences in all texts that precede
 known values.  Good patterns make the values after them known, which may score
-further patterns, until a round accepts none.  They then mark values that no
+further patterns, until a round adds none.  They then mark values that no
 fixed format covers.
 
 Everything is column expressions; positions count code points.
@@ -14,6 +14,9 @@ Everything is column expressions; positions count code points.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from .expressions import let
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "secret"]
+# Every name of a secret holds one of these.
+SECRET_WORDS = ["token", "secret", "passw", "key"]
 # A name that is given a secret, with the sign and the quote before the value.
 SECRET_NAME = r"(?:token|secret|passwd|password|api[_-]?key|access[_-]?key)[\"']?\x20{0,2}[=:]\x20{0,2}[\"']?"
 # Written so that no text makes them slow: each starts where a run of its
@@ -88,7 +93,7 @@ def known_spans(text: Column) -> Column:
     none = F.array().cast(FOUND)
     per_kind = []
     for kind, name in enumerate(KINDS):
-        marker = {"email": text.contains("@"), "phone": text.contains("+"), "secret": text.rlike(f"(?i){SECRET_NAME}")}.get(name, text.rlike("[0-9]"))
+        marker = {"email": text.contains("@"), "phone": text.contains("+"), "secret": let(F.lower(text), lambda t: reduce(or_, map(t.contains, SECRET_WORDS)))}.get(name, text.rlike("[0-9]"))
         per_kind.append(F.when(marker, _valid_spans(text, kind)).otherwise(none))
     return F.concat(*per_kind)
 
@@ -137,9 +142,9 @@ def find_known(docs: DataFrame) -> DataFrame:
 
 def count_patterns(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """(pattern, total): how often each pattern precedes a word in all texts."""
-    pairs = let(_pieces(F.lower("text")), lambda words: F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, i: F.struct(
-        word.alias("last"), F.get(words, i - 1).alias("first"))))
-    words = docs.where(F.col("text").isNotNull()).select(F.explode(pairs).alias("w")).select("w.*")
+    pieces = docs.where(F.col("text").isNotNull()).select(_pieces(F.lower("text")).alias("last"))
+    followed = pieces.select(F.slice("last", F.lit(1), F.size("last") - 1).alias("last"))
+    words = followed.select(F.inline(F.arrays_zip("last", F.concat(F.array(F.lit(None).cast("string")), "last").alias("first")))).toDF("last", "first")
     # Only words that end a pattern go on.
     words = words.join(patterns.select(F.element_at(F.split("pattern", " ", -1), -2).alias("last")).distinct(), "last")
     one = F.concat("last", F.lit(" "))
@@ -152,7 +157,7 @@ def learn_patterns(docs: DataFrame, found: DataFrame, out_dir: str) -> DataFrame
 
     A pattern must precede at least three different known values, which must
     follow at least half of its occurrences.  Known values only grow, so the
-    rounds end when none accepts a further pattern.
+    rounds end when none adds a further value.
     """
     spark = docs.sparkSession
     # Of several values of a kind in one word only the first follows the pattern.
@@ -163,7 +168,7 @@ def learn_patterns(docs: DataFrame, found: DataFrame, out_dir: str) -> DataFrame
     mentions = write(mentions.groupBy("kind", "value", "pattern").agg(F.count(F.lit(1)).alias("times")), f"{out_dir}/mentions")
     seeds, others = mentions.where("kind >= 0"), mentions.where("kind < 0").drop("kind")
     totals = spark.createDataFrame([], "pattern string, total long")
-    known, accepted_before, turn = seeds, 0, 0
+    known, learned, turn = seeds, 0, 0
     while True:
         support = known.groupBy("kind", "pattern").agg(F.sum("times").alias("known"), F.count(F.lit(1)).alias("values"))
         support = write(support.where(F.col("values") >= LEAST_SEEDS), f"{out_dir}/support_{turn}")
@@ -172,12 +177,12 @@ def learn_patterns(docs: DataFrame, found: DataFrame, out_dir: str) -> DataFrame
             totals = totals.unionByName(write(count_patterns(docs, new), f"{out_dir}/totals_{turn}"))
         accepted = support.join(totals, "pattern").withColumn("score", F.col("known") / F.col("total")).where(F.col("score") >= LEAST_SCORE)
         accepted = write(accepted.select("kind", "pattern", "score"), f"{out_dir}/accepted_{turn}")
-        count = accepted.count()
-        if count == accepted_before:
-            return accepted
         values = write(others.join(accepted, "pattern").select("kind", "value").distinct(), f"{out_dir}/values_{turn}")
+        count = values.count()
+        if count == learned:
+            return accepted
         known = seeds.unionByName(others.join(values, "value").select(*seeds.columns))
-        accepted_before, turn = count, turn + 1
+        learned, turn = count, turn + 1
 
 
 def _joined(spans: Column) -> Column:
