@@ -17,6 +17,8 @@ from ..session import run_dir
 from ..sources.tables import Tables
 
 INDEX_BASE_YEAR = 2000
+# Characters of a parcel id that tell where the parcel lies.
+PLACE_PREFIX = 2
 
 
 # --- stored warehouse -------------------------------------------------------------
@@ -280,3 +282,27 @@ def comparable_sales(spark: SparkSession, data_dir: str, as_of: str = "2026-12-3
     others = F.slice(F.filter("near", lambda c: c["id"] != F.col("id")), 1, COMPARABLES)
     return join_dimension(subjects, lists, place).select("id", F.posexplode(others).alias("rank", "c")).select(
         "id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("c.id").alias("comparable_id"), "c.sales_date", "c.sales_amount", "c.area_diff")
+
+
+def estimate_municipality(known: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Add ``municipality``, estimated from parcels whose municipality is known.
+
+    It is the most frequent one among known parcels whose id starts with the same
+    two characters, or among all of them if there are none; ties go to the first
+    in code point order.  It is null only if no parcel is known.
+    """
+    prefix = F.substring("parcel_id", 1, PLACE_PREFIX)
+    votes = known.groupBy(prefix.alias("prefix"), "municipality").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(-F.col("n"), "municipality"))["municipality"]
+    overall = votes.groupBy("municipality").agg(F.sum("n").alias("n")).agg(first.alias("municipality")).first()["municipality"]
+    local = votes.groupBy("prefix").agg(first.alias("_local"))
+    return parcels.join(local, prefix == F.col("prefix"), "left").withColumn(
+        "municipality", F.coalesce("_local", F.lit(overall).cast("string"))).drop("prefix", "_local")
+
+
+def municipality_estimate(spark: SparkSession, data_dir: str, held_out_share: int = 5) -> DataFrame:
+    """Estimated municipality of parcels without one, and of every fifth known parcel to measure the estimate."""
+    parcels = Tables(spark, data_dir).stored_parcels.select("id", "parcel_id", "municipality")
+    is_known, held_out = ~C.is_blank("municipality"), F.col("id") % held_out_share == 0
+    wanted = parcels.where(~is_known | held_out).select("id", "parcel_id", F.when(is_known, F.col("municipality")).alias("actual"))
+    return estimate_municipality(parcels.where(is_known & ~held_out), wanted).select("id", "parcel_id", "municipality", "actual")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -89,3 +90,26 @@ def test_layout_flags_error_pages(spark, sf):
             assert "no_parcel_block" in issues[r.page_id]
         if "Server Error" in r.html and r.kind == "residential":
             assert "no_side_headings" in issues[r.page_id]
+
+
+def test_municipality_estimate(spark, sf):
+    rows = Tables(spark, sf).stored_parcels.collect()
+    known = {r.id: r.municipality for r in rows if (r.municipality or "").strip()}
+    votes, everywhere = defaultdict(Counter), Counter()
+    for r in rows:
+        if r.id in known and r.id % 5:
+            votes[r.parcel_id[:2]][r.municipality] += 1
+            everywhere[r.municipality] += 1
+    best = {place: min(n, key=lambda m: (-n[m], m)) for place, n in [*votes.items(), (None, everywhere)]}
+    want = {(r.id, r.parcel_id, best.get(r.parcel_id[:2], best[None]), known.get(r.id)) for r in rows if r.id not in known or r.id % 5 == 0}
+    got = [tuple(r) for r in analytics.municipality_estimate(spark, sf).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_municipality_without_known_neighbours(spark):
+    """Made-up parcels: a place without known parcels takes the most frequent municipality, ties the first in order."""
+    parcels = spark.createDataFrame([("0199",), ("9999",)], "parcel_id string")
+    known = spark.createDataFrame([("0101", "B"), ("0102", "A"), ("0201", "B")], "parcel_id string, municipality string")
+    estimates = {r.parcel_id: r.municipality for r in analytics.estimate_municipality(known, parcels).collect()}
+    assert estimates == {"0199": "A", "9999": "B"}
+    assert {r.municipality for r in analytics.estimate_municipality(known.limit(0), parcels).collect()} == {None}
