@@ -182,10 +182,9 @@ def frequent_owners(spark: SparkSession, data_dir: str, share: float = 0.002) ->
     per_key = write(per_key, f"{run_dir(spark, 'frequent-owners')}/counts")
     total = per_key.agg(F.sum("rows")).first()[0] or 0
     scale = 10**6
-    threshold = int(round(share * scale))
-    return per_key.where(F.col("rows") * F.lit(scale) >= F.lit(threshold) * F.lit(total)).select(
-        "owner_key", F.col("rows").cast("bigint")
-    )
+    # Rounded up here, where integers have no limit: a product of columns would overflow on large tables.
+    least = -(-int(round(share * scale)) * total // scale)
+    return per_key.where(F.col("rows") >= least).select("owner_key", F.col("rows").cast("bigint"))
 
 
 # --- price index ------------------------------------------------------------------

@@ -60,6 +60,15 @@ def test_frequent_owners_law(spark, sf):
         assert counts[key] - 0.001 * total <= n <= counts[key]
 
 
+def test_frequent_owners_of_many_rows(spark, tmp_path):
+    """Made-up owners: one at the limit of 0.2% of 1.2 million rows, one a row short of it, and one with the rest."""
+    n = F.col("id")
+    owner = F.when(n < 2400, "At Limit").when(n < 4799, "Below Limit").otherwise("Most")
+    spark.range(1_200_000).select(owner.alias("owner_name")).write.parquet(f"{tmp_path}/sale_extracts.parquet")
+    got = {r.owner_key: r.rows for r in analytics.frequent_owners(spark, str(tmp_path)).collect()}
+    assert got == {"AT LIMIT": 2400, "MOST": 1_195_201}
+
+
 def test_repeat_sales_index_equals_least_squares(spark, sf):
     pairs = analytics.repeat_sales_pairs(spark, sf).select(
         F.year("prev_date").alias("a"), F.year("sales_date").alias("b"), F.ln("ratio").alias("r")
