@@ -88,8 +88,13 @@ def surname_spellings(words: DataFrame, out_dir: str) -> DataFrame:
     return link_components(keys, out_dir).select(F.col("node").alias("surname"), F.col("label").alias("spelling"))
 
 
-def name_keys(names: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
-    """Matching keys of each owner key.
+def name_keys(names: DataFrame) -> DataFrame:
+    """Matching keys of each owner key, its surname read as spelled."""
+    return word_keys(name_words(names))
+
+
+def word_keys(base: DataFrame) -> DataFrame:
+    """Matching keys of each owner key, from rows of ``name_words``; write these first, since they are read many times.
 
     * ``S``: the name's words sorted, so word order, accents, punctuation and
       trust or estate wording do not matter;
@@ -97,12 +102,7 @@ def name_keys(names: DataFrame, spellings: DataFrame | None = None) -> DataFrame
       name links to the one full spelling that agrees on every written word
       and initial, and links nothing when several full spellings agree.  A middle
       initial may be missing where all names agree on it.
-
-    ``spellings`` gives surnames that are read as another.
     """
-    base = name_words(names)
-    if spellings is not None:
-        base = base.join(spellings, "surname", "left").select("owner_key", F.coalesce("spelling", "surname").alias("surname"), "rest")
     strict = base.select("owner_key", F.concat(F.lit("S:"), F.array_join(F.array_sort(F.concat(F.array("surname"), "rest")), " ")).alias("key"))
 
     # Names that could agree have the same surname and initials.  A full name
@@ -134,8 +134,10 @@ def name_keys(names: DataFrame, spellings: DataFrame | None = None) -> DataFrame
 
 def name_entities(names: DataFrame, out_dir: str) -> DataFrame:
     """(owner_key, entity_id) for distinct owner keys; an entity is named by its smallest owner key."""
-    names = write(names, f"{out_dir}/names")
-    keys = name_keys(names, surname_spellings(name_words(names), f"{out_dir}/spellings"))
+    words = write(name_words(write(names, f"{out_dir}/names")), f"{out_dir}/words")
+    spellings = surname_spellings(words, f"{out_dir}/spellings")
+    spelled = words.join(spellings, "surname", "left").select("owner_key", F.coalesce("spelling", "surname").alias("surname"), "rest")
+    keys = word_keys(write(spelled, f"{out_dir}/spelled"))
     labels = link_components(keys.select(F.col("owner_key").alias("node"), F.col("key").alias("via")), f"{out_dir}/cc")
     return labels.select(F.col("node").alias("owner_key"), F.col("label").alias("entity_id"))
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pandas as pd
+from pyspark.sql import functions as F
+
+from deedflow.functions import cleaning
 from deedflow.functions.cleaning import owner_key
 from deedflow.plans.owners import name_entities, name_keys
 from deedflow.session import run_dir
@@ -26,6 +30,22 @@ def test_any_number_of_given_names_may_be_cut(spark):
     assert {r.owner_key for r in keys.collect()} == set(names[:3])
 
 
+def test_names_are_split_into_words_once(spark, monkeypatch):
+    """Once to leave out names without words and once for the words, however many keys are made of them."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def counted(names: pd.Series) -> pd.Series:
+        read.add(len(names))
+        return names
+
+    monkeypatch.setattr(cleaning, "fold_accents", counted)
+    names = ["ROSS ANNA BELLA", "ROSS ANNA B", "WINTERBOTTOM KIM", "WINTERBOTTON KIM"]
+    entities = name_entities(spark.createDataFrame([(n,) for n in names], "owner_key string"), run_dir(spark, "words-test"))
+    assert len({r.entity_id for r in entities.collect()}) == 2
+    assert 0 < read.value <= 2 * len(names)
+
+
 def test_pairs_compared_by_a_clerk(spark, data_root):
     """Names of all pairs are resolved together; a pair is linked if both names become one owner."""
     pairs = read_table(spark, f"{data_root}/sf0.1", "owner_name_pairs").where("same_owner is not null").select(
