@@ -26,16 +26,16 @@ def ownership_spells(sales: DataFrame, parcels: DataFrame) -> DataFrame:
     """
     dated = sales.where(F.col("sales_date").isNotNull()).groupBy("id", "sales_date").agg(
         F.min(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(nulls_last("sales_amount", "owner_name"))])).alias("s"))
-    dated = dated.select("id", "sales_date", F.col("s._1").alias("price"), F.col("s._3").alias("owner_name"))
-    keys = dated.select("owner_name").distinct().withColumn("owner_key", C.owner_key("owner_name"))
-    keyed = join_dimension(dated, keys.where(F.col("owner_key").isNotNull()), "owner_name", "left")
+    keyed = dated.select("id", "sales_date", F.col("s._1").alias("price"), F.col("s._3").alias("owner_name")).withColumn(
+        "owner_key", C.owner_key("owner_name"))
     in_order = Window.partitionBy("id").orderBy("sales_date")
     changed = F.lag("sales_date").over(in_order).isNull() | ~F.lag("owner_key").over(in_order).eqNullSafe(F.col("owner_key"))
     spells = keyed.withColumn("_new", changed).withColumn("_spell", F.count_if("_new").over(in_order)).groupBy("id", "_spell").agg(
         F.min(F.struct("sales_date", F.when(F.col("owner_key").isNotNull(), F.col("owner_name")).alias("owner_name"), "price")).alias("first"),
         F.count(F.lit(1)).alias("transfers"))
     spells = spells.withColumn("to_date", F.lead("first.sales_date").over(Window.partitionBy("id").orderBy("_spell")))
-    return join_dimension(spells, parcels.select("id", "parcel_id"), "id").select(
+    # A parcel's rows lie together by now, so this join doesn't move them again.
+    return spells.join(parcels.select("id", "parcel_id"), "id").select(
         "id", "parcel_id", F.col("first.sales_date").alias("from_date"), "to_date", "first.owner_name", "first.price", "transfers")
 
 
@@ -45,7 +45,7 @@ def ownership_timeline(spark: SparkSession, data_dir: str, load_ts=DEFAULT_LOAD_
     out = run_dir(spark, "ownership")
     parts = write(P.parse_pages(chosen_pages(Tables(spark, data_dir).captured_pages, "site")), f"{out}/page_parts")
     history = load_history(spark, parts, load.dim, load.fact, out, load_ts)
-    return ownership_spells(write(history.fact, f"{out}/sales"), load.dim)
+    return ownership_spells(history.fact, load.dim)
 
 
 def truncated_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:

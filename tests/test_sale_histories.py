@@ -6,7 +6,9 @@ import datetime as dt
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from deedflow.functions import cleaning as C
 from deedflow.plans import analytics, details, files, history, quality, sales, streams
@@ -188,3 +190,21 @@ def test_rejects_by_reason(spark, tables):
     assert got["csv_file"] == reasons(csv) + Counter(map(tuple, malformed.collect()))
     assert Counter({k: n for k, n in got["result_page"].items() if k[1] != "field_count"}) == reasons(pages)
     assert Counter({k: n for k, n in got["owner_history"].items() if k[1] != "field_count"}) == reasons(owners)
+
+
+def test_ownership_reads_each_sale_once(spark):
+    """Made-up sales of two parcels, counted as they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def counted(names: pd.Series) -> pd.Series:
+        read.add(len(names))
+        return names
+
+    sales = spark.createDataFrame([(i % 2, dt.date(2020, 1, 1 + i), None, f"OWNER {i // 4}") for i in range(8)],
+                                  "id long, sales_date date, sales_amount decimal(19,2), owner_name string")
+    parcels = spark.createDataFrame([(0, "A"), (1, "B")], "id long, parcel_id string")
+    spells = history.ownership_spells(sales.withColumn("owner_name", counted("owner_name")), parcels).collect()
+    assert sorted((r.parcel_id, r.owner_name, r.transfers) for r in spells) == [
+        ("A", "OWNER 0", 2), ("A", "OWNER 1", 2), ("B", "OWNER 0", 2), ("B", "OWNER 1", 2)]
+    assert read.value == 8
