@@ -8,7 +8,7 @@ import random
 from deedflow.operators.components import link_components
 from deedflow.operators.keys import consecutive_ids
 from deedflow.operators.sequences import previous_row
-from deedflow.session import run_dir
+from deedflow.session import run_dir, spread
 from pyspark.sql import functions as F
 
 
@@ -89,3 +89,17 @@ def test_components_settle_on_a_long_chain(spark):
     ends = [((i * 7919) % n, i) for i in range(n - 1)] + [(((i + 1) * 7919) % n, i) for i in range(n - 1)]
     labels = link_components(spark.createDataFrame(ends, "node long, via long"), run_dir(spark, "cc-chain"))
     assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n)]
+
+
+def test_spread_of_a_file_with_one_row_group(spark, tmp_path):
+    """A file cut into many partitions, of which one holds all rows, is spread over all tasks."""
+    spark.range(100_000).coalesce(1).write.parquet(f"{tmp_path}/one")
+    rows = spark.read.parquet(f"{tmp_path}/one")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert rows.select(F.spark_partition_id()).distinct().count() == 1
+        assert spread(rows).select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
